@@ -23,7 +23,7 @@ FROM (SELECT *, CASE WHEN coins IS NULL OR len(coins) = 0 THEN 'no_coins'
 
 REQUEST_PLAN_BATCH_SQL = f"""
 SELECT source_name, base_url || endpoint AS url,
-       array_to_string(list_transform(coins, c -> c.id), ',') AS ids,
+       array_to_string(list_transform(coins, lambda c: c.id), ',') AS ids,
        CASE WHEN vs_currencies IS NULL THEN 'usd' ELSE array_to_string(vs_currencies, ',') END AS vs_currencies,
        CAST(NULL AS VARCHAR) AS asset_id
 FROM ({USABLE_SOURCES_SQL}) WHERE request_style = 'batch'
@@ -50,10 +50,11 @@ FROM (SELECT source_name, unnest(coalesce(vs_currencies, ['usd'])) AS c FROM pri
 
 CONFIGURED_PAIRS_SQL = f"""
 SELECT DISTINCT source_name, coin_id, vs_currency FROM (
-  SELECT source_name, unnest(list_transform(coins, c -> c.id)) AS coin_id,
-         unnest(CASE WHEN shape = 'price_map' THEN list_transform(coalesce(vs_currencies, ['usd']), c -> upper(c))
-                     ELSE ['USD'] END) AS vs_currency
-  FROM ({USABLE_SOURCES_SQL}) WHERE shape IN ('price_map', 'asset_records'))
+  SELECT source_name, coin_id, unnest(codes) AS vs_currency FROM (
+    SELECT source_name, unnest(list_transform(coins, lambda c: c.id)) AS coin_id,
+           CASE WHEN shape = 'price_map' THEN list_transform(coalesce(vs_currencies, ['usd']), lambda c: upper(c))
+                ELSE ['USD'] END AS codes
+    FROM ({USABLE_SOURCES_SQL}) WHERE shape IN ('price_map', 'asset_records')))
 """
 
 

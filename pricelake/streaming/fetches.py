@@ -64,10 +64,19 @@ def read_fetch_stream(spark: SparkSession, folder: str, pattern: str = "*.parque
     return read_file_stream(spark, folder, schemas.FETCH_LOG, pattern, max_files_per_trigger)
 
 
-def stream_fetch_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze payloads stored from fetch attempts read as a stream."""
-    wh = Warehouse(spark, scratch_path(spark, "stream-fetch"))
-    handler = FetchIngest(spark, wh, inputs.price_sources(spark, data_dir))
-    stream = read_fetch_stream(spark, data_dir, "fetch_log*.parquet", max_files_per_trigger)
+def stream_fetch_ingest_at(spark: SparkSession, folder: str, warehouse_root: str | None = None,
+                           pattern: str = "fetch_log*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the fetch-log files in ``folder`` into bronze; returns the table.
+
+    Run outcomes (ok, failed_seq) are kept in the ``runs`` table beside it.
+    """
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "stream-fetch"))
+    handler = FetchIngest(spark, wh, inputs.price_sources(spark, folder))
+    stream = read_fetch_stream(spark, folder, pattern, max_files_per_trigger)
     run_stream(stream, handler, os.path.join(wh.root, "_checkpoint"))
     return wh.bronze.read()
+
+
+def stream_fetch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze payloads stored from fetch attempts read as a stream."""
+    return stream_fetch_ingest_at(spark, data_dir)

@@ -14,11 +14,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
-from pricelake.functions.dates import metric_day, utc_now
+from pricelake.functions.dates import utc_now
 from pricelake.operators.landing import latest_per_key
 from pricelake.operators.stats import attach_range_previous, daily_aggregates, gold_metrics
 from pricelake.plans.stages import normalize
@@ -69,6 +70,7 @@ class LandingRefresh:
         self.sources = sources
         self.processed_at = processed_at
         self.do_bronze, self.do_silver, self.do_gold = bronze, silver, gold
+        self._touched_path = os.path.join(warehouse.root, "_touched_days")
 
     def seed(self, quote_history: DataFrame | None, gold_history: DataFrame | None) -> None:
         if quote_history is not None:
@@ -86,9 +88,24 @@ class LandingRefresh:
         quotes, refused = normalize(rows, self.sources, self.processed_at or utc_now())
         self.wh.quarantine.upsert(refused)
         touched = self.wh.silver.upsert(quotes)
+        if touched:
+            self._record_touched(touched)
         if self.do_gold and touched:
             self.recompute_gold(touched)
 
+    def _record_touched(self, days: list[dt.date]) -> None:
+        spark = self.wh.spark
+        spark.createDataFrame([(d,) for d in days], "metric_date date").coalesce(1).write.mode(
+            "append").parquet(self._touched_path)
+
+    def touched_days(self) -> DataFrame:
+        """Fetch days that received quotes from the stream, over all batches."""
+        spark = self.wh.spark
+        try:
+            return spark.read.schema("metric_date date").parquet(self._touched_path).distinct()
+        except AnalysisException:
+            return spark.createDataFrame([], "metric_date date")
+
     def recompute_gold(self, days: list[dt.date]) -> None:
         """Recompute gold for the touched fetch days, in ascending order.
 
@@ -104,39 +121,65 @@ class LandingRefresh:
         self.wh.gold.upsert(rows)
 
 
-def stream_bronze_landing(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze kept current from the landing log read as a stream."""
-    wh = Warehouse(spark, scratch_path(spark, "stream-bronze"))
-    refresh = LandingRefresh(wh, inputs.price_sources(spark, data_dir), silver=False, gold=False)
-    stream = read_landing_stream(spark, data_dir, "raw_payloads*.parquet", max_files_per_trigger)
+def _warehouse(spark: SparkSession, root: str | None, name: str) -> Warehouse:
+    return Warehouse(spark, root or scratch_path(spark, name))
+
+
+LANDING_FILES = "raw_payloads*.parquet"
+
+
+def stream_bronze_landing_at(spark: SparkSession, folder: str, warehouse_root: str | None = None,
+                             pattern: str = LANDING_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landing files in ``folder`` into bronze; returns the table.
+
+    Re-running with the same ``warehouse_root`` resumes from its checkpoint.
+    """
+    wh = _warehouse(spark, warehouse_root, "stream-bronze")
+    refresh = LandingRefresh(wh, inputs.price_sources(spark, folder), silver=False, gold=False)
+    stream = read_landing_stream(spark, folder, pattern, max_files_per_trigger)
     run_stream(stream, refresh, os.path.join(wh.root, "_checkpoint"))
     return wh.bronze.read()
 
 
-def stream_silver_append(spark: SparkSession, data_dir: str, processed_at: dt.datetime | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every landed version's quotes added to silver as the payloads arrive."""
-    wh = Warehouse(spark, scratch_path(spark, "stream-silver"))
-    refresh = LandingRefresh(wh, inputs.price_sources(spark, data_dir), processed_at or utc_now(),
+def stream_silver_append_at(spark: SparkSession, folder: str, warehouse_root: str | None = None,
+                            processed_at: dt.datetime | None = None, pattern: str = LANDING_FILES,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landing files in ``folder`` into silver; returns the table."""
+    wh = _warehouse(spark, warehouse_root, "stream-silver")
+    refresh = LandingRefresh(wh, inputs.price_sources(spark, folder), processed_at or utc_now(),
                              bronze=False, gold=False)
-    stream = read_landing_stream(spark, data_dir, "raw_payloads*.parquet", max_files_per_trigger)
+    stream = read_landing_stream(spark, folder, pattern, max_files_per_trigger)
     run_stream(stream, refresh, os.path.join(wh.root, "_checkpoint"))
     return wh.silver.read()
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, processed_at: dt.datetime | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze, silver and gold refreshed from the landing stream.
+def incremental_refresh_at(spark: SparkSession, folder: str, warehouse_root: str | None = None,
+                           processed_at: dt.datetime | None = None, pattern: str = LANDING_FILES,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Refresh bronze, silver and gold from the landing files in ``folder``.
 
+    Silver and gold start from the stored history in the same folder.
     Returns the gold rows of every fetch date that received a landed quote.
     """
-    wh = Warehouse(spark, scratch_path(spark, "incremental-refresh"))
-    refresh = LandingRefresh(wh, inputs.price_sources(spark, data_dir), processed_at or utc_now())
-    refresh.seed(inputs.quote_history(spark, data_dir), inputs.gold_history(spark, data_dir))
-    stream = read_landing_stream(spark, data_dir, "raw_payloads*.parquet", max_files_per_trigger)
+    wh = _warehouse(spark, warehouse_root, "incremental-refresh")
+    sources = inputs.price_sources(spark, folder)
+    refresh = LandingRefresh(wh, sources, processed_at or utc_now())
+    refresh.seed(inputs.quote_history(spark, folder), inputs.gold_history(spark, folder))
+    stream = read_landing_stream(spark, folder, pattern, max_files_per_trigger)
     run_stream(stream, refresh, os.path.join(wh.root, "_checkpoint"))
-    landed_days = (
-        normalize(inputs.raw_payloads(spark, data_dir), inputs.price_sources(spark, data_dir))[0]
-        .select(metric_day(F.col("source_timestamp")).alias("metric_date")).distinct()
-    )
-    return wh.gold.read().join(landed_days, "metric_date", "left_semi")
+    return wh.gold.read().join(refresh.touched_days(), "metric_date", "left_semi")
+
+
+def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze kept current from the landing log read as a stream."""
+    return stream_bronze_landing_at(spark, data_dir)
+
+
+def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed version's quotes added to silver as the payloads arrive."""
+    return stream_silver_append_at(spark, data_dir)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, silver and gold refreshed from the landing stream."""
+    return incremental_refresh_at(spark, data_dir)

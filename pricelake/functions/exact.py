@@ -4,13 +4,17 @@ Averages and percentages are computed on integer units (prices in units of
 1e-10) and rounded once, half away from zero, with an integer correction
 step.  The result is exact for any group size, unlike a decimal division
 whose intermediate scale shrinks as operands grow.
+
+Each step is its own projection, so every intermediate is computed once
+and the generated code stays small enough for whole-stage codegen.
 """
 
 from __future__ import annotations
 
+import itertools
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.schemas import PCT, PRICE
@@ -18,28 +22,33 @@ from pricelake.schemas import PCT, PRICE
 WIDE = "decimal(38,0)"
 PCT_LIMIT_UNITS = Decimal(10) ** 10  # 10^6 percent in units of 1e-4
 
+_names = itertools.count()
+
 
 def price_units(price: Column) -> Column:
     """decimal(20,10) price as an integer count of 1e-10 units."""
     return (price * F.lit(Decimal("1E10"))).cast("decimal(21,0)")
 
 
-def round_div(num: Column, den: Column) -> Column:
-    """num / den rounded to an integer, half away from zero; den != 0."""
-    a = F.abs(num.cast(WIDE))
-    b = F.abs(den.cast(WIDE))
-    top = (a * F.lit(2) + b).cast(WIDE)
-    bottom = (b * F.lit(2)).cast(WIDE)
-    guess = F.floor(top / bottom).cast(WIDE)
-    rest = (top - guess * bottom).cast(WIDE)
-    q = (
-        F.when(rest < 0, guess - F.lit(1))
-        .when(rest >= bottom, guess + F.lit(1))
-        .otherwise(guess)
-        .cast(WIDE)
-    )
-    negative = (F.signum(num.cast(WIDE)) * F.signum(den.cast(WIDE))) < 0
-    return F.when(negative, -q).otherwise(q).cast(WIDE)
+def with_round_div(df: DataFrame, out: str, num: Column, den: Column) -> DataFrame:
+    """Add ``out`` = num / den rounded to an integer, half away from zero.
+
+    NULL where den is 0 or NULL.
+    """
+    p = f"_rd{next(_names)}_"
+    df = df.withColumn(p + "n", num.cast(WIDE)).withColumn(p + "d", den.cast(WIDE))
+    n, d = F.col(p + "n"), F.col(p + "d")
+    df = df.withColumn(p + "t", (F.abs(n) * F.lit(2) + F.abs(d)).cast(WIDE)).withColumn(
+        p + "b", F.when(d != 0, (F.abs(d) * F.lit(2)).cast(WIDE)))
+    t, b = F.col(p + "t"), F.col(p + "b")
+    df = df.withColumn(p + "g", F.floor(F.try_divide(t, b)).cast(WIDE))
+    g = F.col(p + "g")
+    df = df.withColumn(p + "r", (t - g * b).cast(WIDE))
+    r = F.col(p + "r")
+    q = F.when(r < 0, g - F.lit(1)).when(r >= b, g + F.lit(1)).otherwise(g)
+    signed = F.when((F.signum(n) * F.signum(d)) < 0, -q).otherwise(q).cast(WIDE)
+    df = df.withColumn(out, signed)
+    return df.drop(*[p + s for s in "ndtbgr"])
 
 
 def units_to_price(units: Column) -> Column:
@@ -55,30 +64,30 @@ def units_to_pct(units: Column, what: str) -> Column:
     return (checked.cast("decimal(21,0)") * F.lit(Decimal("1E-4"))).cast(PCT)
 
 
-def mean_price(sum_units: Column, n: Column) -> Column:
-    """Exact mean of prices rounded half away from zero to 10 places."""
-    return units_to_price(round_div(sum_units, n))
+def with_mean(df: DataFrame, out: str, sum_units: str = "sum_units", n: str = "quotes") -> DataFrame:
+    """Exact mean price (rounded half away from zero to 10 places)."""
+    tmp = f"_mean{next(_names)}"
+    df = with_round_div(df, tmp, F.col(sum_units), F.col(n))
+    return df.withColumn(out, units_to_price(F.col(tmp))).drop(tmp)
 
 
-def volatility(min_price: Column, max_price: Column) -> Column:
+def with_volatility(df: DataFrame, out: str, lo: str = "min_price", hi: str = "max_price") -> DataFrame:
     """(max - min) * 100 / min to 4 places; NULL when the minimum is 0."""
-    lo = price_units(min_price)
-    hi = price_units(max_price)
-    q = round_div((hi - lo).cast(WIDE) * F.lit(1000000), lo)
-    return F.when(min_price == 0, F.lit(None).cast(PCT)).otherwise(units_to_pct(q, "volatility_pct"))
+    tmp = f"_vol{next(_names)}"
+    lo_u, hi_u = price_units(F.col(lo)), price_units(F.col(hi))
+    df = with_round_div(df, tmp, (hi_u - lo_u).cast(WIDE) * F.lit(1000000), lo_u)
+    value = F.when(F.col(lo) == 0, F.lit(None).cast(PCT)).otherwise(units_to_pct(F.col(tmp), "volatility_pct"))
+    return df.withColumn(out, value).drop(tmp)
 
 
-def change_from(sum_units: Column, n: Column, prev_price: Column) -> Column:
+def with_change(df: DataFrame, out: str, prev: str = "prev_avg_price", sum_units: Column | None = None,
+                n: Column | None = None) -> DataFrame:
     """(exact mean - prev) * 100 / prev to 4 places; 0 when prev is NULL or 0."""
-    p = price_units(prev_price)
-    np_ = (n.cast(WIDE) * p).cast(WIDE)
-    q = round_div((sum_units.cast(WIDE) - np_).cast(WIDE) * F.lit(1000000), np_)
-    return (
-        F.when(prev_price.isNull() | (prev_price == 0), F.lit(0).cast(PCT))
-        .otherwise(units_to_pct(q, "daily_change_pct"))
-    )
-
-
-def change_between(avg_price: Column, prev_price: Column) -> Column:
-    """Change of a stored (already rounded) average from the previous one."""
-    return change_from(price_units(avg_price), F.lit(1), prev_price)
+    tmp, pu = f"_chg{next(_names)}", f"_pu{next(_names)}"
+    s = F.col("sum_units") if sum_units is None else sum_units
+    cnt = F.col("quotes") if n is None else n
+    df = df.withColumn(pu, (cnt.cast(WIDE) * price_units(F.col(prev))).cast(WIDE))
+    df = with_round_div(df, tmp, (s.cast(WIDE) - F.col(pu)).cast(WIDE) * F.lit(1000000), F.col(pu))
+    value = (F.when(F.col(prev).isNull() | (F.col(prev) == 0), F.lit(0).cast(PCT))
+             .otherwise(units_to_pct(F.col(tmp), "daily_change_pct")))
+    return df.withColumn(out, value).drop(tmp, pu)

@@ -52,35 +52,71 @@ TABLES = {
 }
 
 
-def violations(df: DataFrame, table: str) -> DataFrame:
-    """One row per rule: (rule, violations), every rule listed.
-
-    Row-level rules are counted in one pass; repeated keys are counted as
-    rows beyond the first per key, from a pre-aggregated key count.
-    """
-    spec = TABLES[table]
-    row_level = df.agg(
+def _row_level(spec: dict) -> list:
+    return [
         _flag_count(_any_null(spec["required"])).alias("null_required"),
         _flag_count(F.coalesce(F.length("vs_currency") > CURRENCY_MAX_LEN, F.lit(False))).alias("currency_too_long"),
         _flag_count(_too_big(spec["prices"], PRICE_LIMIT)).alias("price_out_of_range"),
         _flag_count(_too_big(spec["pcts"], PCT_LIMIT)).alias("pct_out_of_range"),
-        F.lit(0).cast("bigint").alias("duplicate_key"),
-    )
-    dupes = (
-        df.groupBy(*spec["key"]).count()
-        .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_key"))
+    ]
+
+
+def _per_partition(df: DataFrame, table: str | None, key: list[str], partition_col: str | None) -> DataFrame:
+    """Rule counts per partition value, from a map-side combined key count.
+
+    Rows are first combined per key, which counts repeated keys as rows
+    beyond the first; every key lies in exactly one partition, so the
+    second aggregate has one row per partition value.
+    """
+    rules = _row_level(TABLES[table]) if table else []
+    part = [F.first(partition_col).alias("_part")] if partition_col else [F.lit(None).alias("_part")]
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *rules, *part)
+    names = RULES[:4] if table else []
+    return per_key.groupBy("_part").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        *[F.sum(n).cast("bigint").alias(n) for n in names],
+        F.sum(F.col("_rows") - 1).cast("bigint").alias("duplicate_key"),
     )
-    both = row_level.unionByName(
-        dupes.select(*[F.lit(None).cast("bigint").alias(r) for r in RULES[:4]], "duplicate_key")
+
+
+def _totals(parts: list, table: str | None) -> dict:
+    names = RULES if table else ["duplicate_key"]
+    return {n: sum((p[n] or 0) for p in parts) for n in names}
+
+
+def _raise_if_broken(totals: dict, table: str) -> None:
+    broken = [(r, totals[r]) for r in RULES if totals.get(r)]
+    if broken:
+        detail = ", ".join(f"{rule}={n}" for rule, n in broken)
+        raise ContractViolation(f"{table} batch refused: {detail}")
+
+
+def violations(df: DataFrame, table: str) -> DataFrame:
+    """One row per rule: (rule, violations), every rule listed."""
+    spec = TABLES[table]
+    per_key = df.groupBy(*spec["key"]).agg(F.count(F.lit(1)).alias("_rows"), *_row_level(spec))
+    summed = per_key.agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in RULES[:4]],
+        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("bigint").alias("duplicate_key"),
     )
-    summed = both.agg(*[F.coalesce(F.sum(r), F.lit(0)).cast("bigint").alias(r) for r in RULES])
     stack = "stack(5, " + ", ".join(f"'{r}', {r}" for r in RULES) + ") as (rule, violations)"
     return summed.selectExpr(stack)
 
 
+def check_batch(df: DataFrame, table: str | None, key: list[str], partition_col: str) -> dict:
+    """Check ``df`` against the constraints of ``table`` (if any) and return
+    its row count per partition value, all in one job.
+
+    Raises ContractViolation before anything is written when a rule is
+    broken.
+    """
+    parts = _per_partition(df, table, key, partition_col).collect()
+    if table:
+        _raise_if_broken(_totals(parts, table), table)
+    return {p["_part"]: p["rows"] for p in parts}
+
+
 def require_clean(df: DataFrame, table: str) -> None:
     """Raise ContractViolation when ``df`` breaks any constraint of ``table``."""
-    broken = [(r["rule"], r["violations"]) for r in violations(df, table).collect() if r["violations"]]
-    if broken:
-        detail = ", ".join(f"{rule}={n}" for rule, n in broken)
-        raise ContractViolation(f"{table} batch refused: {detail}")
+    spec = TABLES[table]
+    _raise_if_broken(_totals(_per_partition(df, table, spec["key"], None).collect(), table), table)

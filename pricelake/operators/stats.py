@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import metric_day
-from pricelake.functions.exact import change_from, mean_price, price_units, volatility
+from pricelake.functions.exact import price_units, with_change, with_mean, with_volatility
 from pricelake.operators.joins import join_small
 from pricelake.schemas import GOLD_KEY
 
@@ -33,7 +33,7 @@ def daily_aggregates(quotes: DataFrame, *extra_keys: str) -> DataFrame:
 
 
 def with_average(aggs: DataFrame) -> DataFrame:
-    return aggs.withColumn("avg_price", mean_price(F.col("sum_units"), F.col("quotes")))
+    return with_mean(aggs, "avg_price")
 
 
 def shifted_averages(gold: DataFrame, name: str) -> DataFrame:
@@ -69,13 +69,8 @@ def attach_range_previous(aggs: DataFrame, stored_gold: DataFrame) -> DataFrame:
 
 def gold_metrics(aggs_with_prev: DataFrame) -> DataFrame:
     """The five gold metrics from daily aggregates and prev_avg_price."""
-    return aggs_with_prev.select(
-        "metric_date",
-        "coin_id",
-        "vs_currency",
-        mean_price(F.col("sum_units"), F.col("quotes")).alias("avg_price"),
-        "min_price",
-        "max_price",
-        volatility(F.col("min_price"), F.col("max_price")).alias("volatility_pct"),
-        change_from(F.col("sum_units"), F.col("quotes"), F.col("prev_avg_price")).alias("daily_change_pct"),
-    )
+    df = with_mean(aggs_with_prev, "avg_price")
+    df = with_volatility(df, "volatility_pct")
+    df = with_change(df, "daily_change_pct")
+    return df.select("metric_date", "coin_id", "vs_currency", "avg_price", "min_price", "max_price",
+                     "volatility_pct", "daily_change_pct")

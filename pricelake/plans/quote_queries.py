@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import metric_day, previous_day
-from pricelake.functions.exact import mean_price, volatility
+from pricelake.functions.exact import with_volatility
 from pricelake.operators.contracts import violations
-from pricelake.operators.stats import daily_aggregates
+from pricelake.operators.stats import daily_aggregates, with_average
 from pricelake.plans.stages import fetch_day_span, quotes_on
 from pricelake.sources import inputs
 
@@ -119,25 +119,21 @@ def silver_scan_day(spark: SparkSession, data_dir: str, ds: dt.date | None = Non
 
 def daily_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average, low and high price per fetch day, coin and currency, all sources pooled."""
-    aggs = daily_aggregates(inputs.quote_history(spark, data_dir))
-    return aggs.select("metric_date", "coin_id", "vs_currency",
-                       mean_price(F.col("sum_units"), F.col("quotes")).alias("avg_price"),
-                       "min_price", "max_price", "quotes")
+    aggs = with_average(daily_aggregates(inputs.quote_history(spark, data_dir)))
+    return aggs.select("metric_date", "coin_id", "vs_currency", "avg_price", "min_price", "max_price", "quotes")
 
 
 def per_source_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily average, low and high per source, to compare providers."""
-    aggs = daily_aggregates(inputs.quote_history(spark, data_dir), "source_name")
-    return aggs.select("metric_date", "coin_id", "vs_currency", "source_name",
-                       mean_price(F.col("sum_units"), F.col("quotes")).alias("avg_price"),
+    aggs = with_average(daily_aggregates(inputs.quote_history(spark, data_dir), "source_name"))
+    return aggs.select("metric_date", "coin_id", "vs_currency", "source_name", "avg_price",
                        "min_price", "max_price", "quotes")
 
 
 def volatility_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's price range as a percentage of its minimum."""
-    aggs = daily_aggregates(inputs.quote_history(spark, data_dir))
-    return aggs.select("metric_date", "coin_id", "vs_currency",
-                       volatility(F.col("min_price"), F.col("max_price")).alias("volatility_pct"))
+    aggs = with_volatility(daily_aggregates(inputs.quote_history(spark, data_dir)), "volatility_pct")
+    return aggs.select("metric_date", "coin_id", "vs_currency", "volatility_pct")
 
 
 def day_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 Parquet has no MERGE, so an upsert reads only the partitions the batch
 touches, merges the batch into them by key and rewrites exactly those
 partitions with dynamic partition overwrite.  The batch is first written to
-the checkpoint folder, which cuts its lineage (a lost executor never
-re-runs the upstream job) and lets the constraint check, the list of
-touched partitions and the merge all read the same materialised rows.
+a staging folder beside the table, which cuts its lineage (a lost
+executor never re-runs the upstream job) and lets the constraint check,
+the list of touched partitions and the merge all read the same
+materialised rows.
 
 Writes go partition by partition; they are not atomic across partitions.
 One writer per table is assumed, as with a daily scheduled job.
@@ -14,6 +15,7 @@ One writer per table is assumed, as with a daily scheduled job.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -23,9 +25,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from pricelake import schemas
 from pricelake.functions.dates import metric_day
-from pricelake.operators.contracts import require_clean
+from pricelake.operators.contracts import check_batch
 from pricelake.operators.merge import keep_latest, replace_by_key
-from pricelake.session import checkpoint_root, prepare
+from pricelake.session import prepare
 
 
 class Table:
@@ -38,7 +40,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str],
                  partition_col: str, partition_of: Callable[[], Column] | None = None,
-                 contract: str | None = None, files_per_partition: int = 4):
+                 contract: str | None = None, rows_per_file: int = 1_000_000):
         self.spark = prepare(spark)
         self.path = path
         self.schema = schema
@@ -46,7 +48,7 @@ class Table:
         self.partition_col = partition_col
         self.partition_of = partition_of
         self.contract = contract
-        self.files_per_partition = files_per_partition
+        self.rows_per_file = rows_per_file
         self.last_batch: DataFrame | None = None
 
     @property
@@ -85,8 +87,10 @@ class Table:
             df = df.where(F.col(self.partition_col).isin(list(partitions)))
         return df.select(*self.columns)
 
-    def _write(self, df: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.files_per_partition))
+    def _write(self, df: DataFrame, files_per_partition: int = 1) -> None:
+        """Rewrite the partitions present in ``df``; each partition's rows are
+        spread over ``files_per_partition`` files by a hash of the key."""
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(max(1, files_per_partition)))
         (
             df.repartition(F.col(self.partition_col), bucket)
             .write.mode("overwrite")
@@ -95,20 +99,27 @@ class Table:
             .parquet(self.path)
         )
 
+    def stage(self, batch: DataFrame) -> DataFrame:
+        """Write ``batch`` (with its partition column) to a new staging folder
+        beside the table and read it back."""
+        path = f"{self.path}__staging/{uuid.uuid4().hex}"
+        self._with_partition(batch).write.parquet(path)
+        return self.spark.read.schema(self._stored_schema()).parquet(path)
+
     def upsert(self, batch: DataFrame, how: str = "replace", order: str | None = None) -> list:
         """Merge ``batch`` by key and rewrite the touched partitions.
 
         how='replace': a batch row replaces the stored row of its key.
         how='latest': per key the row with the greatest ``order`` wins.
         Rows of untouched keys are never removed.  An empty batch writes
-        nothing.  Returns the touched partition values.
+        nothing.  A batch breaking the table's constraints raises
+        ContractViolation before anything is written.  Returns the touched
+        partition values.
         """
-        checkpoint_root(self.spark)
-        staged = self._with_partition(batch).checkpoint(eager=True)
+        staged = self.stage(batch)
         self.last_batch = staged.select(*self.columns)
-        if self.contract:
-            require_clean(staged, self.contract)
-        touched = sorted(r[0] for r in staged.select(self.partition_col).distinct().collect())
+        sizes = check_batch(staged, self.contract, self.key, self.partition_col)
+        touched = sorted(sizes)
         if not touched:
             return []
         stored = self.read_stored().where(F.col(self.partition_col).isin(touched))
@@ -118,7 +129,9 @@ class Table:
             merged = keep_latest(stored, staged, self.key, order or "extracted_at")
         else:
             raise ValueError(f"unknown merge {how!r}")
-        self._write(merged)
+        # Files per partition follow the largest partition of the batch.
+        fanout = -(-max(sizes.values()) // self.rows_per_file)
+        self._write(merged, fanout)
         return touched
 
     def create_from(self, rows: DataFrame) -> None:
@@ -130,19 +143,19 @@ class Table:
 class Warehouse:
     """The bronze, silver, gold and quarantine tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_partition: int = 4):
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = 1_000_000):
         self.spark = prepare(spark)
         self.root = root
-        n = files_per_partition
+        n = rows_per_file
         self.bronze = Table(spark, os.path.join(root, "bronze"), schemas.BRONZE, schemas.BRONZE_KEY,
-                            "logical_date", files_per_partition=n)
+                            "logical_date", rows_per_file=n)
         self.silver = Table(spark, os.path.join(root, "silver"), schemas.SILVER, schemas.SILVER_KEY,
                             "source_date", lambda: metric_day(F.col("source_timestamp")),
-                            contract="silver", files_per_partition=n)
+                            contract="silver", rows_per_file=n)
         self.gold = Table(spark, os.path.join(root, "gold"), schemas.GOLD, schemas.GOLD_KEY,
-                          "metric_date", contract="gold", files_per_partition=n)
+                          "metric_date", contract="gold", rows_per_file=n)
         self.quarantine = Table(spark, os.path.join(root, "quarantine"), schemas.QUARANTINE,
-                                schemas.VERSION_KEY, "logical_date", files_per_partition=1)
+                                schemas.VERSION_KEY, "logical_date", rows_per_file=n)
         self.progress_path = os.path.join(root, "_progress")
 
     def silver_days(self, first, last) -> DataFrame:

@@ -39,9 +39,9 @@ class FetchIngest:
         self.wh = warehouse
         self.sources = sources
         self.attempts = Table(spark, os.path.join(warehouse.root, "attempts"), schemas.FETCH_LOG,
-                              ["response_id"], "logical_date", files_per_partition=1)
+                              ["response_id"], "logical_date", rows_per_file=warehouse.bronze.rows_per_file)
         self.runs = Table(spark, os.path.join(warehouse.root, "runs"), RUNS, ["run_id"], "logical_date",
-                          files_per_partition=1)
+                          rows_per_file=warehouse.bronze.rows_per_file)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         days = self.attempts.upsert(batch.select(*self.attempts.columns))

@@ -154,3 +154,21 @@ def missing_configured_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "coin_id", "vs_currency")
     return expected.join(got, ["source_name", "extracted_at", "coin_id", "vs_currency"], "left_anti").select(
         *VERSION_KEY, "coin_id", "vs_currency")
+
+
+def stale_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing days whose stored (latest) payload gives no quotes.
+
+    Per known-shape catalog source and logical date in bronze: the latest
+    version is refused ('refused:<reason>') or accepted but without a single
+    quote ('no_quotes'); such days leave holes in silver although a payload
+    landed.
+    """
+    from pricelake.operators.landing import bronze_from_landing
+
+    bronze = bronze_from_landing(inputs.raw_payloads(spark, data_dir))
+    ex = payloads.examine(bronze, inputs.price_sources(spark, data_dir)).where("parsed")
+    kept = F.size(F.filter("candidates", lambda q: q["kept"]))
+    status = F.when(F.col("reason").isNotNull(), F.concat(F.lit("refused:"), F.col("reason"))).when(
+        F.coalesce(kept, F.lit(0)) == 0, F.lit("no_quotes"))
+    return ex.select(*VERSION_KEY, status.alias("status")).where(F.col("status").isNotNull())

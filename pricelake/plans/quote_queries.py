@@ -199,3 +199,32 @@ def table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = violations(inputs.quote_history(spark, data_dir), "silver").withColumn("table_name", F.lit("quote_history"))
     gold = violations(inputs.gold_history(spark, data_dir), "gold").withColumn("table_name", F.lit("gold_history"))
     return silver.unionByName(gold).select("table_name", "rule", "violations")
+
+
+SOURCE_PRICE_SPREAD_SQL = f"""
+SELECT metric_date, coin_id, vs_currency, count(*) AS sources,
+       min(avg_price) AS low_source_avg, max(avg_price) AS high_source_avg,
+       CASE WHEN min(avg_price) = 0 THEN NULL
+            ELSE CAST((max(avg_price) - min(avg_price)) AS DOUBLE) * 100 / CAST(min(avg_price) AS DOUBLE) END AS spread_pct
+FROM ({PER_SOURCE_DAILY_STATS_SQL}) GROUP BY metric_date, coin_id, vs_currency
+"""
+
+
+def source_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far providers disagree before their quotes are pooled.
+
+    Per fetch day, coin and currency: the number of sources and the lowest
+    and highest per-source average, with the spread as a percentage of the
+    lowest (NULL when it is 0; a double, since disagreeing providers can
+    differ by more than a stored percentage allows).
+    """
+    per_source = with_average(daily_aggregates(inputs.quote_history(spark, data_dir), "source_name"))
+    g = per_source.groupBy("metric_date", "coin_id", "vs_currency").agg(
+        F.count(F.lit(1)).alias("sources"),
+        F.min("avg_price").alias("low_source_avg"),
+        F.max("avg_price").alias("high_source_avg"),
+    )
+    spread = F.when(F.col("low_source_avg") == 0, F.lit(None).cast("double")).otherwise(
+        (F.col("high_source_avg") - F.col("low_source_avg")).cast("double") * 100
+        / F.col("low_source_avg").cast("double"))
+    return g.withColumn("spread_pct", spread)

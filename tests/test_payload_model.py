@@ -99,3 +99,20 @@ def test_bronze_scan_date_parameter(spark, folder):
     first = raw.agg({"logical_date": "min"}).first()[0]
     rows = landing_queries.bronze_scan_date(spark, folder, first).collect()
     assert rows and all(r.extracted_at is not None for r in rows)
+
+
+def test_stale_source_days_match_model(spark, folder):
+    raw = model.load(folder, "raw_payloads")
+    latest = raw.sort_values("extracted_at").groupby(["logical_date", "source_name"]).tail(1)
+    keys = {(r.logical_date, r.source_name, r.extracted_at.to_pydatetime()) for r in latest.itertuples(index=False)}
+    want = {}
+    for key, info in model.examine(folder).items():
+        if key not in keys or info["shape"] not in ("price_map", "asset_records"):
+            continue
+        if info["reason"]:
+            want[key] = "refused:" + info["reason"]
+        elif not any(c[4] for c in info["cands"]):
+            want[key] = "no_quotes"
+    got = {(r.logical_date, r.source_name, r.extracted_at): r.status
+           for r in payload_queries.stale_source_days(spark, folder).collect()}
+    assert got == want

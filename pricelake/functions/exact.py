@@ -81,13 +81,19 @@ def with_volatility(df: DataFrame, out: str, lo: str = "min_price", hi: str = "m
 
 
 def with_change(df: DataFrame, out: str, prev: str = "prev_avg_price", sum_units: Column | None = None,
-                n: Column | None = None) -> DataFrame:
-    """(exact mean - prev) * 100 / prev to 4 places; 0 when prev is NULL or 0."""
+                n: Column | None = None, unstorable: str = "fail") -> DataFrame:
+    """(exact mean - prev) * 100 / prev to 4 places; 0 when prev is NULL or 0.
+
+    A change of magnitude 10^6 or more cannot be stored: it fails the query
+    (``unstorable='fail'``) or becomes NULL (``unstorable='null'``).
+    """
     tmp, pu = f"_chg{next(_names)}", f"_pu{next(_names)}"
     s = F.col("sum_units") if sum_units is None else sum_units
     cnt = F.col("quotes") if n is None else n
     df = df.withColumn(pu, (cnt.cast(WIDE) * price_units(F.col(prev))).cast(WIDE))
     df = with_round_div(df, tmp, (s.cast(WIDE) - F.col(pu)).cast(WIDE) * F.lit(1000000), F.col(pu))
-    value = (F.when(F.col(prev).isNull() | (F.col(prev) == 0), F.lit(0).cast(PCT))
-             .otherwise(units_to_pct(F.col(tmp), "daily_change_pct")))
+    pct = units_to_pct(F.col(tmp), "daily_change_pct")
+    if unstorable == "null":
+        pct = F.when(F.abs(F.col(tmp)) < F.lit(PCT_LIMIT_UNITS), pct)
+    value = F.when(F.col(prev).isNull() | (F.col(prev) == 0), F.lit(0).cast(PCT)).otherwise(pct)
     return df.withColumn(out, value).drop(tmp, pu)

@@ -23,9 +23,4 @@ def keep_latest(existing: DataFrame, batch: DataFrame, key: list[str], order: st
     return latest_per_key(rows, key, order).select(*existing.columns)
 
 
-def one_per_key(batch: DataFrame, key: list[str]) -> DataFrame:
-    """Collapse repeated keys of a batch to one row each."""
-    return batch.dropDuplicates(key)
-
-
-__all__ = ["keep_latest", "one_per_key", "replace_by_key"]
+__all__ = ["keep_latest", "replace_by_key"]

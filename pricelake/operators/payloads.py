@@ -161,6 +161,25 @@ def quotes(examined: DataFrame, *keep: str) -> DataFrame:
     return q.dropDuplicates(SILVER_KEY)
 
 
+def parsed(examined: DataFrame, *keep: str) -> DataFrame:
+    """A compact, variant-free form of examined rows: the version key, any
+    ``keep`` columns, shape, parsed, reason and the kept quotes as
+    array<struct<coin_id, vs_currency, price>> (accepted rows only)."""
+    kept = F.filter("candidates", lambda q: q["kept"])
+    quotes_arr = F.when(F.col("parsed") & F.col("reason").isNull(), F.transform(kept, lambda q: F.struct(
+        q["coin_id"].alias("coin_id"), q["vs_currency"].alias("vs_currency"),
+        prices.to_price(q["p"]).alias("price"))))
+    return examined.select(*VERSION_KEY, *keep, "shape", "parsed", "reason", quotes_arr.alias("quotes"))
+
+
+def parsed_quotes(compact: DataFrame, *keep: str) -> DataFrame:
+    """One quote per silver key from the compact form of ``parsed``."""
+    q = compact.select(*keep, "source_name", "extracted_at", F.explode("quotes").alias("q")).select(
+        F.col("q.coin_id").alias("coin_id"), F.col("q.vs_currency").alias("vs_currency"),
+        F.col("q.price").alias("price"), "source_name", F.col("extracted_at").alias("source_timestamp"), *keep)
+    return q.dropDuplicates(SILVER_KEY)
+
+
 def refused_versions(examined: DataFrame) -> DataFrame:
     """One row per refused version: version key and the first reason."""
     return (
@@ -180,5 +199,5 @@ def decoded_versions(landing: DataFrame) -> DataFrame:
 __all__ = [
     "ASSET_RECORDS", "BAD_ENTRY", "BAD_PRICE", "ENCODED_OBJECT", "INVALID", "INVALID_JSON",
     "OBJECT", "OTHER", "OVERFLOW", "PRICE_MAP", "accepted", "candidate_rows", "decoded_versions",
-    "examine", "quote_rows", "quotes", "refused_versions", "with_settings",
+    "examine", "parsed", "parsed_quotes", "quote_rows", "quotes", "refused_versions", "with_settings",
 ]

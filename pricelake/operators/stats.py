@@ -67,10 +67,14 @@ def attach_range_previous(aggs: DataFrame, stored_gold: DataFrame) -> DataFrame:
     return joined.withColumn("prev_avg_price", prev).drop("own_prev", "stored_prev", "stored_seen")
 
 
-def gold_metrics(aggs_with_prev: DataFrame) -> DataFrame:
-    """The five gold metrics from daily aggregates and prev_avg_price."""
+def gold_metrics(aggs_with_prev: DataFrame, unstorable_change: str = "fail") -> DataFrame:
+    """The five gold metrics from daily aggregates and prev_avg_price.
+
+    ``unstorable_change='null'`` stores NULL for a change too large for
+    decimal(10,4) instead of failing.
+    """
     df = with_mean(aggs_with_prev, "avg_price")
     df = with_volatility(df, "volatility_pct")
-    df = with_change(df, "daily_change_pct")
+    df = with_change(df, "daily_change_pct", unstorable=unstorable_change)
     return df.select("metric_date", "coin_id", "vs_currency", "avg_price", "min_price", "max_price",
                      "volatility_pct", "daily_change_pct")

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import metric_day, ntz, utc_now
 from pricelake.operators import catalog, landing, payloads
+from pricelake.plans.stages import parse_landing
 from pricelake.schemas import VERSION_KEY
+from pricelake.session import scratch_path
 from pricelake.sources import inputs
+from pricelake.sources.warehouse import Warehouse
 
 # Reference SQL (DuckDB) over a view raw_payloads (and price_sources).
 BRONZE_FROM_LANDING_SQL = """
@@ -74,9 +77,6 @@ def bronze_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     (logical_date, source_name).  Writing is a keyed 'latest wins' merge,
     so running it again over the same landing leaves the table unchanged.
     """
-    from pricelake.session import scratch_path
-    from pricelake.sources.warehouse import Warehouse
-
     wh = Warehouse(spark, scratch_path(spark, "bronze-from-landing"))
     rows = landing.bronze_from_landing(inputs.raw_payloads(spark, data_dir))
     wh.bronze.upsert(rows, how="latest", order="extracted_at")
@@ -183,14 +183,14 @@ def audit_timestamps(spark: SparkSession, data_dir: str, now: dt.datetime | None
 def daily_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logical date: bronze rows, versions, refused versions and quotes."""
     raw = inputs.raw_payloads(spark, data_dir)
-    examined = payloads.examine(raw, inputs.price_sources(spark, data_dir))
+    compact = parse_landing(raw, inputs.price_sources(spark, data_dir))
     base = raw.select(*VERSION_KEY).distinct().groupBy("logical_date").agg(
         F.count_distinct("source_name").alias("bronze_rows"),
         F.count(F.lit(1)).alias("versions"),
     )
-    refused = payloads.refused_versions(examined).groupBy("logical_date").agg(
-        F.count(F.lit(1)).alias("refused"))
-    quotes = payloads.quotes(examined, "logical_date").groupBy("logical_date").agg(
+    refused = (compact.where(F.col("parsed") & F.col("reason").isNotNull()).select(*VERSION_KEY).distinct()
+               .groupBy("logical_date").agg(F.count(F.lit(1)).alias("refused")))
+    quotes = payloads.parsed_quotes(compact, "logical_date").groupBy("logical_date").agg(
         F.count(F.lit(1)).alias("quotes"))
     out = base.join(refused, "logical_date", "left").join(quotes, "logical_date", "left")
     return out.select(

@@ -16,7 +16,11 @@ from pricelake.functions.dates import ntz, utc_now
 from pricelake.operators import catalog, payloads
 from pricelake.operators.joins import join_small
 from pricelake.schemas import SILVER_KEY, VERSION_KEY
+from pricelake.operators.landing import bronze_from_landing
+from pricelake.plans.stages import parse_landing
+from pricelake.session import scratch_path
 from pricelake.sources import inputs
+from pricelake.sources.warehouse import Warehouse
 
 
 def _examined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +37,6 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The refused versions are also written to a quarantine table.
     """
-    from pricelake.session import scratch_path
-    from pricelake.sources.warehouse import Warehouse
-
     refused = payloads.refused_versions(_examined(spark, data_dir))
     wh = Warehouse(spark, scratch_path(spark, "quarantine"))
     wh.quarantine.upsert(refused)
@@ -146,12 +147,12 @@ def untracked_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_configured_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured pairs that produced no quote in an accepted version."""
     sources = inputs.price_sources(spark, data_dir)
-    ex = _examined(spark, data_dir)
-    accepted = payloads.accepted(ex).select(*VERSION_KEY).distinct()
+    compact = parse_landing(inputs.raw_payloads(spark, data_dir), sources)
+    accepted = compact.where(F.col("parsed") & F.col("reason").isNull()).select(*VERSION_KEY).distinct()
     pairs = catalog.configured_pairs(sources)
     expected = join_small(accepted, pairs, "source_name", "inner")
-    got = payloads.quotes(ex).select("source_name", F.col("source_timestamp").alias("extracted_at"),
-                                     "coin_id", "vs_currency")
+    got = payloads.parsed_quotes(compact).select("source_name", F.col("source_timestamp").alias("extracted_at"),
+                                                 "coin_id", "vs_currency")
     return expected.join(got, ["source_name", "extracted_at", "coin_id", "vs_currency"], "left_anti").select(
         *VERSION_KEY, "coin_id", "vs_currency")
 
@@ -164,8 +165,6 @@ def stale_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
     quote ('no_quotes'); such days leave holes in silver although a payload
     landed.
     """
-    from pricelake.operators.landing import bronze_from_landing
-
     bronze = bronze_from_landing(inputs.raw_payloads(spark, data_dir))
     ex = payloads.examine(bronze, inputs.price_sources(spark, data_dir)).where("parsed")
     kept = F.size(F.filter("candidates", lambda q: q["kept"]))

@@ -18,6 +18,7 @@ from pricelake.operators.fetches import assembled_payloads, failed_runs
 from pricelake.operators.landing import latest_per_key
 from pricelake.operators.stats import attach_previous, attach_range_previous, daily_aggregates, gold_metrics
 from pricelake.schemas import BRONZE_KEY
+from pricelake.session import materialize
 
 
 def ingest(fetch_log: DataFrame, sources: DataFrame, logical_dates: list[dt.date] | None = None):
@@ -50,11 +51,19 @@ def normalize(bronze: DataFrame, sources: DataFrame, processed_at: dt.datetime |
     """
     if logical_dates is not None:
         bronze = bronze.where(F.col("logical_date").isin(list(logical_dates)))
-    examined = payloads.examine(bronze, sources)
+    compact = parse_landing(bronze, sources)
     keep = ("logical_date",) if keep_logical_date else ()
-    q = payloads.quotes(examined, *keep).withColumn("processed_timestamp", ntz(processed_at or utc_now()))
+    q = payloads.parsed_quotes(compact, *keep).withColumn("processed_timestamp", ntz(processed_at or utc_now()))
     cols = ["coin_id", "vs_currency", "price", "source_name", "source_timestamp", "processed_timestamp", *keep]
-    return q.select(*cols), payloads.refused_versions(examined)
+    refused = compact.where(F.col("parsed") & F.col("reason").isNotNull()).select(
+        "logical_date", "source_name", "extracted_at", "reason").dropDuplicates(["logical_date", "source_name", "extracted_at"])
+    return q.select(*cols), refused
+
+
+def parse_landing(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Decode and check landing (or bronze) rows once, written as a compact
+    table that every later branch reads (see payloads.parsed)."""
+    return materialize(payloads.parsed(payloads.examine(rows, sources)), "parsed-payloads")
 
 
 def quotes_on(quotes: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -97,8 +96,3 @@ QUARANTINE = StructType([
     StructField("reason", StringType()),
 ])
 VERSION_KEY = ["logical_date", "source_name", "extracted_at"]
-
-PROGRESS = StructType([
-    StructField("logical_date", DateType()),
-    StructField("completed", BooleanType()),
-])

@@ -87,7 +87,10 @@ def fetch(requests: DataFrame, transport: Transport = urllib_transport, attempts
     and sleep_seconds (the throttle before every request; NULL means 1 s).
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    by_source = requests.repartition("source_name").sortWithinPartitions("source_name", "request_seq")
+    # One task per source (an explicit count, so adaptive execution does not
+    # merge sources into fewer, slower tasks).
+    n_sources = max(1, requests.select("source_name").distinct().count())
+    by_source = requests.repartition(n_sources, "source_name").sortWithinPartitions("source_name", "request_seq")
     return by_source.mapInPandas(_fetch_partition(transport, attempts, retry_wait, timeout, sleep, clock),
                                  ATTEMPT_SCHEMA)
 

@@ -14,7 +14,9 @@ One writer per table is assumed, as with a daily scheduled job.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import uuid
 from collections.abc import Callable
 
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from pricelake import schemas
-from pricelake.functions.dates import metric_day
+from pricelake.functions.dates import metric_day, on_days
 from pricelake.operators.contracts import check_batch
 from pricelake.operators.merge import keep_latest, replace_by_key
 from pricelake.session import prepare
@@ -36,11 +38,18 @@ class Table:
     ``partition_of`` derives the partition column from the row (for silver,
     the fetch date of ``source_timestamp``); ``contract`` names the
     constraints checked before each write.
+
+    A table can be layered on a read-only ``base`` (stored history, or a
+    table derived from the landing log): a partition the table has written
+    replaces the base's rows for that partition, other partitions are read
+    from the base.  Upserts therefore never copy the base; they rewrite only
+    the partitions they touch.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str],
                  partition_col: str, partition_of: Callable[[], Column] | None = None,
-                 contract: str | None = None, rows_per_file: int = 1_000_000):
+                 contract: str | None = None, rows_per_file: int = 1_000_000,
+                 range_col: str | None = None):
         self.spark = prepare(spark)
         self.path = path
         self.schema = schema
@@ -49,12 +58,19 @@ class Table:
         self.partition_of = partition_of
         self.contract = contract
         self.rows_per_file = rows_per_file
+        self.range_col = range_col
+        self.base: DataFrame | None = None
         self.last_batch: DataFrame | None = None
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    def on_base(self, base: DataFrame) -> "Table":
+        """Read partitions not yet written by this table from ``base``."""
+        self.base = base.select(*self.columns)
+        return self
+
     def _stored_schema(self) -> StructType:
         if self.partition_col in self.columns:
             return self.schema
@@ -65,27 +81,69 @@ class Table:
             return df.select(*self.columns)
         return df.select(*self.columns, self.partition_of().alias(self.partition_col))
 
-    def exists(self) -> bool:
-        try:
-            self.spark.read.schema(self._stored_schema()).parquet(self.path)
-            return True
-        except AnalysisException:
-            return False
-
-    def read_stored(self) -> DataFrame:
-        """All stored rows with the partition column; empty when missing."""
+    def _own(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(self._stored_schema()).parquet(self.path)
         except AnalysisException:
+            return None
+
+    def written_partitions(self) -> list:
+        """Partition values this table has written (from its file listing)."""
+        own = self._own()
+        if own is None:
+            return []
+        pattern = re.compile(rf"/{re.escape(self.partition_col)}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/")
+        found = {m.group(1) for f in own.inputFiles() for m in [pattern.search(f)] if m}
+        return sorted(dt.date.fromisoformat(v) for v in found)
+
+    def _base_rows(self, partitions: list | None, exclude: list) -> DataFrame | None:
+        """Base rows with the partition column, for ``partitions`` (all when
+        None) minus ``exclude``; the filter is written so it reaches the scan."""
+        if self.base is None:
+            return None
+        rows = self.base
+        if partitions is not None:
+            wanted = sorted(set(partitions) - set(exclude))
+            if not wanted:
+                return None
+            rows = rows.where(self._partition_filter(wanted))
+        rows = self._with_partition(rows)
+        if partitions is None and exclude:
+            rows = rows.where(~F.col(self.partition_col).isin(list(exclude)))
+        return rows
+
+    def _partition_filter(self, days: list) -> Column:
+        if self.range_col is None:
+            return F.col(self.partition_col).isin(list(days))
+        cond = F.lit(False)
+        for first, last in _runs(days):
+            cond = cond | on_days(F.col(self.range_col), first, last)
+        return cond
+
+    def exists(self) -> bool:
+        return self.base is not None or self._own() is not None
+
+    def read_stored(self, partitions: list | None = None) -> DataFrame:
+        """Stored rows with the partition column (all, or some partitions,
+        pruned at the scan); empty when the table is missing."""
+        own = self._own()
+        written = self.written_partitions() if (own is not None and self.base is not None) else []
+        parts = []
+        if own is not None:
+            parts.append(own if partitions is None else own.where(F.col(self.partition_col).isin(list(partitions))))
+        base = self._base_rows(partitions, written)
+        if base is not None:
+            parts.append(base)
+        if not parts:
             return self.spark.createDataFrame([], self._stored_schema())
+        out = parts[0]
+        for extra in parts[1:]:
+            out = out.unionByName(extra)
+        return out
 
     def read(self, partitions: list | None = None) -> DataFrame:
-        """Stored rows in the table's columns, optionally only some partitions
-        (pruned at the scan)."""
-        df = self.read_stored()
-        if partitions is not None:
-            df = df.where(F.col(self.partition_col).isin(list(partitions)))
-        return df.select(*self.columns)
+        """Stored rows in the table's columns, optionally only some partitions."""
+        return self.read_stored(partitions).select(*self.columns)
 
     def _write(self, df: DataFrame, files_per_partition: int = 1) -> None:
         """Rewrite the partitions present in ``df``; each partition's rows are
@@ -122,7 +180,7 @@ class Table:
         touched = sorted(sizes)
         if not touched:
             return []
-        stored = self.read_stored().where(F.col(self.partition_col).isin(touched))
+        stored = self.read_stored(touched)
         if how == "replace":
             merged = replace_by_key(stored, staged, self.key)
         elif how == "latest":
@@ -140,6 +198,17 @@ class Table:
             self.upsert(rows)
 
 
+def _runs(days: list) -> list:
+    """Contiguous runs of sorted dates as (first, last) pairs."""
+    runs = []
+    for d in sorted(days):
+        if runs and (d - runs[-1][1]).days == 1:
+            runs[-1][1] = d
+        else:
+            runs.append([d, d])
+    return [(a, b) for a, b in runs]
+
+
 class Warehouse:
     """The bronze, silver, gold and quarantine tables under one folder."""
 
@@ -151,26 +220,12 @@ class Warehouse:
                             "logical_date", rows_per_file=n)
         self.silver = Table(spark, os.path.join(root, "silver"), schemas.SILVER, schemas.SILVER_KEY,
                             "source_date", lambda: metric_day(F.col("source_timestamp")),
-                            contract="silver", rows_per_file=n)
+                            contract="silver", rows_per_file=n, range_col="source_timestamp")
         self.gold = Table(spark, os.path.join(root, "gold"), schemas.GOLD, schemas.GOLD_KEY,
                           "metric_date", contract="gold", rows_per_file=n)
         self.quarantine = Table(spark, os.path.join(root, "quarantine"), schemas.QUARANTINE,
                                 schemas.VERSION_KEY, "logical_date", rows_per_file=n)
-        self.progress_path = os.path.join(root, "_progress")
 
     def silver_days(self, first, last) -> DataFrame:
         """Stored quotes fetched on days first..last, read from those partitions."""
-        df = self.silver.read_stored().where(F.col("source_date").between(F.lit(first), F.lit(last)))
-        return df.select(*self.silver.columns)
-
-    def completed_days(self) -> list:
-        try:
-            rows = self.spark.read.schema(schemas.PROGRESS).parquet(self.progress_path)
-        except AnalysisException:
-            return []
-        return sorted(r[0] for r in rows.where("completed").select("logical_date").distinct().collect())
-
-    def record_completed(self, days: list) -> None:
-        if days:
-            df = self.spark.createDataFrame([(d, True) for d in days], schemas.PROGRESS)
-            df.coalesce(1).write.mode("append").parquet(self.progress_path)
+        return self.silver.read([first + dt.timedelta(days=i) for i in range((last - first).days + 1)])

@@ -16,7 +16,6 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.functions.dates import utc_now
@@ -74,9 +73,9 @@ class LandingRefresh:
 
     def seed(self, quote_history: DataFrame | None, gold_history: DataFrame | None) -> None:
         if quote_history is not None:
-            self.wh.silver.create_from(quote_history)
+            self.wh.silver.on_base(quote_history)
         if gold_history is not None:
-            self.wh.gold.create_from(gold_history)
+            self.wh.gold.on_base(gold_history)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("logical_date", "source_name", "raw_json_payload", "extracted_at", "landed_at")
@@ -114,10 +113,12 @@ class LandingRefresh:
         stored gold row.
         """
         days = sorted(days)
-        silver = self.wh.silver.read_stored().where(F.col("source_date").isin(days)).select(*self.wh.silver.columns)
+        silver = self.wh.silver.read(days)
         before = [d - dt.timedelta(days=1) for d in days]
         stored = self.wh.gold.read(before).select("metric_date", "coin_id", "vs_currency", "avg_price")
-        rows = gold_metrics(attach_range_previous(daily_aggregates(silver), stored))
+        # The change depends on batch boundaries; one that cannot be stored is
+        # kept as NULL so that a dirty day does not stop the stream.
+        rows = gold_metrics(attach_range_previous(daily_aggregates(silver), stored), unstorable_change="null")
         self.wh.gold.upsert(rows)
 
 

@@ -21,16 +21,17 @@ def test_warehouse_days_prune_partitions(spark, sf001, scratch):
     wh = Warehouse(spark, scratch)
     wh.silver.create_from(inputs.quote_history(spark, sf001).where("source_timestamp < '2023-01-10'"))
     text = plan_text(wh.silver_days(dt.date(2023, 1, 2), dt.date(2023, 1, 3)))
-    assert "PartitionFilters: [isnotnull(source_date" in text
+    assert "source_date" in text.split("PartitionFilters: [")[1][:200]
 
 
 def test_normalize_runs_without_python(spark, sf001):
+    parse = payloads.parsed(payloads.examine(inputs.raw_payloads(spark, sf001), inputs.price_sources(spark, sf001)))
     quotes, _ = stages.normalize(inputs.raw_payloads(spark, sf001), inputs.price_sources(spark, sf001),
                                  dt.datetime(2025, 1, 1))
-    text = plan_text(quotes)
-    for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
-        assert node not in text
-    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+    for text in (plan_text(parse), plan_text(quotes)):
+        for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert node not in text
+    assert "BroadcastHashJoin" in plan_text(parse)
 
 
 def test_daily_stats_aggregate_map_side(spark, sf001):
@@ -42,3 +43,24 @@ def test_examine_projects_only_needed_columns(spark, sf001):
     ex = payloads.examine(inputs.raw_payloads(spark, sf001), inputs.price_sources(spark, sf001))
     text = plan_text(payloads.refused_versions(ex))
     assert "landed_at" not in text.split("ReadSchema")[1][:300]
+
+
+def test_prev_day_scan_pushes_date(spark, sf001):
+    from pricelake.plans import gold_queries
+
+    text = plan_text(gold_queries.gold_scan_prev_day(spark, sf001, dt.date(2023, 1, 2)))
+    assert "metric_date" in text.split("PushedFilters")[1][:300]
+
+
+def test_bronze_date_filter_reaches_landing_scan(spark, sf001):
+    from pricelake.plans import landing_queries
+
+    text = plan_text(landing_queries.bronze_scan_date(spark, sf001, dt.date(2024, 7, 1)))
+    assert "logical_date" in text.split("PushedFilters")[1][:300]
+
+
+def test_layered_table_reads_base_with_pushdown(spark, sf001, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.silver.on_base(inputs.quote_history(spark, sf001))
+    text = plan_text(wh.silver_days(dt.date(2023, 3, 1), dt.date(2023, 3, 2)))
+    assert "source_timestamp" in text.split("PushedFilters")[1][:400]

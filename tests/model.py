@@ -240,3 +240,58 @@ def ingest(folder):
         if ok and ((ld, src) not in best or at > best[(ld, src)][0]):
             best[(ld, src)] = (at, doc)
     return best
+
+
+def payload_quotes(text, source, extracted_at, cat):
+    """Quotes {(coin, code, ts, source): price} of one payload, or None when refused."""
+    src = cat.get(source)
+    shape = src["shape"] if src else None
+    if shape not in ("price_map", "asset_records"):
+        return {}
+    kind, obj = decode(text)
+    if kind in ("invalid", "other"):
+        return None
+    currencies = src["currencies"] if src["currencies"] is not None else ["usd"]
+    cands, bad_entry = candidates(shape, obj, currencies)
+    kept = [c for c in cands if c[4]]
+    if bad_entry or any(not is_numeric(c[3]) for c in kept):
+        return None
+    if any(not (abs(to_float(c[3])) < 1e10) for c in kept):
+        return None
+    return {(c[0], c[1], extracted_at, source): to_price(c[3]) for c in kept}
+
+
+def daily_runs(folder, first, last):
+    """Run the daily job for every logical date first..last in order.
+
+    Returns the gold rows written, {(day, coin, cur): (avg, lo, hi, vol, chg)}.
+    """
+    cat = catalog(folder)
+    raw = load(folder, "raw_payloads")
+    bronze = {}
+    for r in raw.sort_values("extracted_at").itertuples(index=False):
+        bronze[(r.logical_date, r.source_name)] = (r.extracted_at.to_pydatetime(), r.raw_json_payload)
+    ingested = ingest(folder)
+    qh = load(folder, "quote_history")
+    silver = {(r.coin_id, r.vs_currency, r.source_timestamp.to_pydatetime(), r.source_name): r.price + 0
+              for r in qh.itertuples(index=False)}
+    gh = load(folder, "gold_history")
+    gold_avg = {(r.metric_date, r.coin_id, r.vs_currency): r.avg_price for r in gh.itertuples(index=False)}
+    written = {}
+    day = first
+    while day <= last:
+        for (ld, src), (at, doc) in ingested.items():
+            if ld == day:
+                bronze[(ld, src)] = (at, json.dumps(doc))
+        for (ld, src), (at, text) in bronze.items():
+            if ld == day:
+                silver.update(payload_quotes(text, src, at, cat) or {})
+        todays = {k: v for k, v in silver.items() if k[2].date() == day}
+        stored = {(day - dt.timedelta(days=1), c, cur): gold_avg[(day - dt.timedelta(days=1), c, cur)]
+                  for (_, c, cur) in {(None, k[0], k[1]) for k in todays}
+                  if (day - dt.timedelta(days=1), c, cur) in gold_avg}
+        for key, row in gold_range(todays, stored).items():
+            written[key] = row
+            gold_avg[key] = row[0]
+        day += dt.timedelta(days=1)
+    return written

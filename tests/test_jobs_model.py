@@ -80,3 +80,21 @@ def test_approx_distinct_coins_within_bounds(spark, sf001):
             assert got[key] == n
         else:
             assert abs(got[key] - n) <= 0.05 * n
+
+
+def test_backfill_matches_day_by_day_model(spark, odd):
+    first, last = dt.date(2024, 12, 15), dt.date(2024, 12, 31)
+    want = {k: tuple(_n(x) for x in v) for k, v in model.daily_runs(odd, first, last).items()}
+    got = {(r.metric_date, r.coin_id, r.vs_currency): tuple(_n(getattr(r, m)) for m in METRICS)
+           for r in jobs.backfill_days(spark, odd, first, last, dt.datetime(2025, 1, 10), chunk_days=5).collect()}
+    assert got == want
+
+
+def test_run_day_matches_model(spark, odd):
+    # A date whose latest landed version was fetched the same day, so the
+    # isolated run writes gold rows.
+    ds = dt.date(2024, 6, 24)
+    want = {k: tuple(_n(x) for x in v) for k, v in model.daily_runs(odd, ds, ds).items()}
+    got = {(r.metric_date, r.coin_id, r.vs_currency): tuple(_n(getattr(r, m)) for m in METRICS)
+           for r in jobs.run_day(spark, odd, ds, dt.datetime(2025, 1, 10)).collect()}
+    assert want and got == want

@@ -8,7 +8,7 @@ the aggregates with exact integer rounding (see functions.exact).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import metric_day
@@ -57,14 +57,20 @@ def attach_range_previous(aggs: DataFrame, stored_gold: DataFrame) -> DataFrame:
     """Previous average as a day-by-day run over the range would see it.
 
     The range's own rounded average for d-1 wins when it was produced;
-    otherwise the stored row for d-1 is used; a gap is never bridged.
+    otherwise the stored row for d-1 is used; a gap is never bridged.  The
+    range's own previous day comes from a window over the daily aggregates
+    (one row per day and pair, however many quotes), so the quotes are
+    scanned once.
     """
-    own = shifted_averages(with_average(aggs), "own_prev")
-    stored = shifted_averages(stored_gold, "stored_prev").withColumn("stored_seen", F.lit(True))
-    joined = aggs.join(own, GOLD_KEY, "left")
-    joined = join_small(joined, stored, GOLD_KEY, "left")
+    w = Window.partitionBy("coin_id", "vs_currency").orderBy("metric_date")
+    with_own = with_average(aggs).withColumn(
+        "own_prev",
+        F.when(F.datediff("metric_date", F.lag("metric_date").over(w)) == 1, F.lag("avg_price").over(w)),
+    ).drop("avg_price")
+    stored = shifted_averages(stored_gold, "stored_prev")
+    joined = join_small(with_own, stored, GOLD_KEY, "left")
     prev = F.when(F.col("own_prev").isNotNull(), F.col("own_prev")).otherwise(F.col("stored_prev"))
-    return joined.withColumn("prev_avg_price", prev).drop("own_prev", "stored_prev", "stored_seen")
+    return joined.withColumn("prev_avg_price", prev).drop("own_prev", "stored_prev")
 
 
 def gold_metrics(aggs_with_prev: DataFrame, unstorable_change: str = "fail") -> DataFrame:

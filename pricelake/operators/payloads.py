@@ -18,6 +18,7 @@ from pricelake.functions.jsonvalues import ENCODED_OBJECT, INVALID, OBJECT, OTHE
 from pricelake.operators.catalog import KNOWN_SHAPES, payload_settings
 from pricelake.operators.joins import join_small
 from pricelake.schemas import SILVER_KEY, VERSION_KEY
+from pricelake.session import prepare
 
 PRICE_MAP = "price_map"
 ASSET_RECORDS = "asset_records"
@@ -95,6 +96,7 @@ def examine(landing: DataFrame, sources: DataFrame) -> DataFrame:
     not parsed), coins (the decoded top-level object) and candidates:
     array<struct<coin_id, vs_currency, p variant, kept boolean>>.
     """
+    prepare(landing.sparkSession)
     rows = with_settings(landing, sources)
     kind, value = decode_payload(F.col("raw_json_payload"))
     rows = rows.withColumn("kind", kind).withColumn("coins", as_object(value))
@@ -191,6 +193,7 @@ def refused_versions(examined: DataFrame) -> DataFrame:
 
 def decoded_versions(landing: DataFrame) -> DataFrame:
     """One row per version: kind and the decoded object as compact JSON."""
+    prepare(landing.sparkSession)
     kind, value = decode_payload(F.col("raw_json_payload"))
     rows = landing.select(*VERSION_KEY, kind.alias("kind"), F.to_json(value).alias("payload"))
     return rows.dropDuplicates(VERSION_KEY)

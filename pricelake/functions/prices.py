@@ -56,6 +56,51 @@ def is_falsy(p: Column) -> Column:
     )
 
 
+def describe(p: Column) -> Column:
+    """The facts about a price value that the filters need, computed once:
+    struct<t: type name, num: double, txt: string, size: int>."""
+    t = variant_type(p)
+    return F.struct(
+        t.alias("t"),
+        F.try_variant_get(p, "$", "double").alias("num"),
+        F.try_variant_get(p, "$", "string").alias("txt"),
+        F.when(t.startswith("ARRAY"), F.size(F.try_variant_get(p, "$", "array<variant>")))
+        .when(t.startswith("OBJECT"), F.size(as_object(p))).alias("size"),
+    )
+
+
+def _is_number_type(t: Column) -> Column:
+    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+
+
+def described_falsy(p: Column, info: Column) -> Column:
+    """is_falsy from a ``describe`` struct."""
+    t = info["t"]
+    return (
+        p.isNull()
+        | (t == "VOID")
+        | ((t == "BOOLEAN") & (info["txt"] == "false"))
+        | (_is_number_type(t) & (info["num"] == 0))
+        | ((t == "STRING") & (info["txt"] == ""))
+        | ((t.startswith("ARRAY") | t.startswith("OBJECT")) & (info["size"] == 0))
+    )
+
+
+def described_numeric(info: Column) -> Column:
+    """is_numeric from a ``describe`` struct."""
+    t = info["t"]
+    return _is_number_type(t) | ((t == "STRING") & F.coalesce(info["txt"].rlike(NUMERIC_TEXT), F.lit(False)))
+
+
+def described_overflow(info: Column) -> Column:
+    return ~(F.abs(info["num"]) < F.lit(PRICE_LIMIT))
+
+
+def described_price(info: Column) -> Column:
+    d = info["num"]
+    return F.when(F.abs(d) < F.lit(PRICE_LIMIT), d.cast(PRICE))
+
+
 def overflows(p: Column) -> Column:
     """A numeric price whose magnitude is at least 10^10 (or not finite)."""
     return ~(F.abs(as_double(p)) < F.lit(PRICE_LIMIT))

@@ -81,11 +81,11 @@ def _asset_record_candidates(entries: Column) -> Column:
     )
 
 
-def _kept(shape: Column, p: Column) -> Column:
+def _kept(shape: Column, p: Column, info: Column) -> Column:
     """The provider's missing-price filter: price_map drops only absent or
     null; asset_records drops anything falsy (the string "0" survives)."""
-    return F.when(shape == PRICE_MAP, p.isNotNull() & ~prices.is_json_null(p)).otherwise(
-        ~prices.is_falsy(p)
+    return F.when(shape == PRICE_MAP, p.isNotNull() & (info["t"] != "VOID")).otherwise(
+        ~prices.described_falsy(p, info)
     )
 
 
@@ -106,18 +106,22 @@ def examine(landing: DataFrame, sources: DataFrame) -> DataFrame:
     cands = F.when(shape == PRICE_MAP, _price_map_candidates(F.col("entries"), F.col("vs_currencies"))).when(
         shape == ASSET_RECORDS, _asset_record_candidates(F.col("entries"))
     )
+    described = F.transform(cands, lambda q: F.struct(
+        q["coin_id"].alias("coin_id"), q["vs_currency"].alias("vs_currency"), q["p"].alias("p"),
+        prices.describe(q["p"]).alias("info")))
     rows = rows.withColumn(
         "candidates",
-        F.transform(cands, lambda q: F.struct(
+        F.transform(described, lambda q: F.struct(
             q["coin_id"].alias("coin_id"),
             q["vs_currency"].alias("vs_currency"),
             q["p"].alias("p"),
-            _kept(shape, q["p"]).alias("kept"),
+            q["info"].alias("info"),
+            _kept(shape, q["p"], q["info"]).alias("kept"),
         )),
     )
     bad_entry = F.exists("entries", lambda x: x["m"].isNull())
-    bad_price = F.exists("candidates", lambda q: q["kept"] & ~prices.is_numeric(q["p"]))
-    overflow = F.exists("candidates", lambda q: q["kept"] & prices.overflows(q["p"]))
+    bad_price = F.exists("candidates", lambda q: q["kept"] & ~prices.described_numeric(q["info"]))
+    overflow = F.exists("candidates", lambda q: q["kept"] & prices.described_overflow(q["info"]))
     reason = (
         F.when(~F.col("parsed"), F.lit(None).cast("string"))
         .when(F.col("kind").isin(INVALID, OTHER), F.lit(INVALID_JSON))
@@ -170,7 +174,7 @@ def parsed(examined: DataFrame, *keep: str) -> DataFrame:
     kept = F.filter("candidates", lambda q: q["kept"])
     quotes_arr = F.when(F.col("parsed") & F.col("reason").isNull(), F.transform(kept, lambda q: F.struct(
         q["coin_id"].alias("coin_id"), q["vs_currency"].alias("vs_currency"),
-        prices.to_price(q["p"]).alias("price"))))
+        prices.described_price(q["info"]).alias("price"))))
     return examined.select(*VERSION_KEY, *keep, "shape", "parsed", "reason", quotes_arr.alias("quotes"))
 
 

@@ -113,6 +113,14 @@ def normalize_one(spark, payload, shape="pm", currencies=("usd", "eur")):
     ('{"bitcoin":{"priceUsd":" 1.5 "}}', "ar", ("usd",), None, {("bitcoin", "USD"): D("1.5")}),
     ('{"bitcoin":{"priceUsd":true}}', "ar", ("usd",), "bad_price", {}),
     ('{"bitcoin":{"priceUsd":[]}}', "ar", ("usd",), None, {}),
+    ('{"bitcoin":{"priceUsd":false}}', "ar", ("usd",), None, {}),
+    ('{"bitcoin":{"priceUsd":{}}}', "ar", ("usd",), None, {}),
+    ('{"bitcoin":{"priceUsd":-0.0}}', "ar", ("usd",), None, {}),
+    ('{"bitcoin":{"priceUsd":[0]}}', "ar", ("usd",), "bad_price", {}),
+    ('{"bitcoin":{"usd":false}}', "pm", ("usd",), "bad_price", {}),
+    ('{"bitcoin":{"usd":null}}', "pm", ("usd",), None, {}),
+    ('{"bitcoin":{"usd":"-0.0"}}', "pm", ("usd",), None, {("bitcoin", "USD"): D("0")}),
+    ('{"bitcoin":{"usd":12345678901234567890123456789012345678901234567890}}', "pm", ("usd",), "overflow", {}),
     ('{"bitcoin":{"priceUsd":"1_000"}}', "ar", ("usd",), "bad_price", {}),
     ('{"bitcoin":{"usd":1},"bitcoin":{"usd":2}}', "pm", ("usd",), None, {("bitcoin", "USD"): D("2")}),
     ('{"bitcoin":{"usd":1}', "pm", ("usd",), "invalid_json", {}),

@@ -10,6 +10,7 @@ from pricelake.sources.http import _fetch_partition, fetch, planned_requests
 BATCH_URL = "https://example.invalid/simple/price?ids=bitcoin,ethereum&vs_currencies=usd,eur"
 
 
+# The URLs and response bodies in this file are made up for the test.
 def script(responses):
     """A transport replaying a fixed list of (status, body) per URL."""
     calls = {}

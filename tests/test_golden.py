@@ -29,6 +29,8 @@ def bronze_df(spark, rows):
     return spark.createDataFrame(rows, schemas.BRONZE)
 
 
+# Provider payloads below are made up for the test; some are deliberately
+# malformed (truncated JSON, non-object entries, non-numeric prices).
 GOLDEN_BRONZE = [
     (DAY(2024, 1, 1), "pm", '{"bitcoin":{"usd":40000,"eur":38000},"ethereum":{"usd":2000,"eur":null},"cardano":{"usd":0}}',
      T(2024, 1, 1, 0, 5, 0)),
@@ -92,6 +94,7 @@ def normalize_one(spark, payload, shape="pm", currencies=("usd", "eur")):
     return reasons[0], quotes
 
 
+# Made-up payloads, several deliberately corrupted, one per rule.
 @pytest.mark.parametrize("payload,shape,currencies,reason,quotes", [
     ('{"bitcoin":null}', "pm", ("usd",), "bad_entry", {}),
     ('{"bitcoin":5}', "ar", ("usd",), "bad_entry", {}),

@@ -10,6 +10,7 @@ from pricelake.sources.warehouse import Warehouse
 T = dt.datetime
 
 
+# Quote rows in these tests are made up.
 def silver_rows(spark, rows):
     return spark.createDataFrame(rows, schemas.SILVER)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.dates import metric_day, previous_day
 from pricelake.functions.exact import with_volatility
 from pricelake.operators.contracts import violations
+from pricelake.operators.joins import join_small
 from pricelake.operators.stats import daily_aggregates, with_average
 from pricelake.plans.stages import fetch_day_span, quotes_on
 from pricelake.sources import inputs
@@ -228,3 +229,26 @@ def source_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("high_source_avg") - F.col("low_source_avg")).cast("double") * 100
         / F.col("low_source_avg").cast("double"))
     return g.withColumn("spread_pct", spread)
+
+
+def quote_outliers(spark: SparkSession, data_dir: str, max_deviation_pct: float = 50.0,
+                   min_quotes: int = 3) -> DataFrame:
+    """Quotes far from their day's pooled median, before they distort the mean.
+
+    Per fetch day, coin and currency with at least ``min_quotes`` quotes,
+    the median price comes from a mergeable quantile sketch (exact for
+    groups smaller than its accuracy, the lower middle value for an even
+    count).  A quote deviating from a non-zero median by more than
+    ``max_deviation_pct`` percent is listed with its deviation.
+    """
+    q = inputs.quote_history(spark, data_dir).withColumn("metric_date", metric_day(F.col("source_timestamp")))
+    keys = ["metric_date", "coin_id", "vs_currency"]
+    medians = q.groupBy(*keys).agg(
+        F.percentile_approx(F.col("price").cast("double"), 0.5, 100000).alias("day_median"),
+        F.count(F.lit(1)).alias("day_quotes"),
+    ).where((F.col("day_quotes") >= min_quotes) & (F.col("day_median") != 0))
+    joined = join_small(q, medians.drop("day_quotes"), keys, "inner")
+    deviation = (F.col("price").cast("double") - F.col("day_median")) * 100 / F.abs(F.col("day_median"))
+    return joined.withColumn("deviation_pct", deviation).where(F.abs("deviation_pct") > max_deviation_pct).select(
+        "metric_date", "coin_id", "vs_currency", "source_name", "source_timestamp", "price", "day_median",
+        "deviation_pct")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.catalog import request_plan
+from pricelake.operators.joins import join_small
 
 ATTEMPT_SCHEMA = (
     "logical_date date, source_name string, request_seq int, asset_id string, url string, "
@@ -99,4 +100,4 @@ def planned_requests(sources: DataFrame, logical_date: dt.date) -> DataFrame:
     """The request plan of every usable source for one logical date."""
     plan = request_plan(sources)
     sleeps = sources.select("source_name", "sleep_seconds")
-    return plan.join(F.broadcast(sleeps), "source_name", "left").withColumn("logical_date", F.lit(logical_date))
+    return join_small(plan, sleeps, "source_name", "left").withColumn("logical_date", F.lit(logical_date))

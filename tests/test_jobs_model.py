@@ -98,3 +98,25 @@ def test_run_day_matches_model(spark, odd):
     got = {(r.metric_date, r.coin_id, r.vs_currency): tuple(_n(getattr(r, m)) for m in METRICS)
            for r in jobs.run_day(spark, odd, ds, dt.datetime(2025, 1, 10)).collect()}
     assert want and got == want
+
+
+def test_quote_outliers_match_exact_lower_median(spark, sf001):
+    import statistics
+
+    qh = model.load(sf001, "quote_history")
+    groups = {}
+    for r in qh.itertuples(index=False):
+        groups.setdefault((r.source_timestamp.date(), r.coin_id, r.vs_currency), []).append(r)
+    want = set()
+    for key, rows in groups.items():
+        if len(rows) < 3:
+            continue
+        med = statistics.median_low(sorted(float(r.price) for r in rows))
+        if med == 0:
+            continue
+        for r in rows:
+            if abs((float(r.price) - med) * 100 / abs(med)) > 50.0:
+                want.add((key[0], r.coin_id, r.vs_currency, r.source_name, r.source_timestamp.to_pydatetime()))
+    got = {(r.metric_date, r.coin_id, r.vs_currency, r.source_name, r.source_timestamp)
+           for r in quote_queries.quote_outliers(spark, sf001).collect()}
+    assert want and got == want

@@ -12,12 +12,14 @@ table before reading them again.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +90,9 @@ def fetch(requests: DataFrame, transport: Transport = urllib_transport, attempts
     and sleep_seconds (the throttle before every request; NULL means 1 s).
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    # The task function travels by value, so executors need no installed copy
+    # of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     # One task per source (an explicit count, so adaptive execution does not
     # merge sources into fewer, slower tasks).
     n_sources = max(1, requests.select("source_name").distinct().count())

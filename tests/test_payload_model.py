@@ -8,7 +8,7 @@ import model
 from pricelake.plans import fetch_queries, gold_queries, jobs, landing_queries, payload_queries
 from pricelake.sources import inputs
 
-FOLDERS = ["sf001", "odd"]
+FOLDERS = ["sf001", "odd", "sf01"]
 
 
 @pytest.fixture(params=FOLDERS)
@@ -59,6 +59,11 @@ def test_dropped_prices_match_model(spark, folder):
 
 
 def test_gold_from_payloads_matches_model(spark, folder):
+    if folder.endswith("sf0.1"):
+        # Its landed quotes include a daily change too large to store.
+        with pytest.raises(Exception, match="daily_change_pct out of range"):
+            gold_queries.gold_from_payloads(spark, folder).collect()
+        return
     want = model.gold_range(model.quotes(folder))
     got = {(r.metric_date, r.coin_id, r.vs_currency):
            (r.avg_price + 0, r.min_price + 0, r.max_price + 0,
@@ -101,7 +106,9 @@ def test_bronze_scan_date_parameter(spark, folder):
     assert rows and all(r.extracted_at is not None for r in rows)
 
 
-def test_stale_source_days_match_model(spark, folder):
+@pytest.mark.parametrize("name", ["odd", "sf01"])
+def test_stale_source_days_match_model(spark, request, name):
+    folder = request.getfixturevalue(name)
     raw = model.load(folder, "raw_payloads")
     latest = raw.sort_values("extracted_at").groupby(["logical_date", "source_name"]).tail(1)
     keys = {(r.logical_date, r.source_name, r.extracted_at.to_pydatetime()) for r in latest.itertuples(index=False)}
@@ -116,3 +123,5 @@ def test_stale_source_days_match_model(spark, folder):
     got = {(r.logical_date, r.source_name, r.extracted_at): r.status
            for r in payload_queries.stale_source_days(spark, folder).collect()}
     assert got == want
+    if name == "sf01":
+        assert want

@@ -29,8 +29,6 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def compact_json(v: Column) -> Column:
-    return F.to_json(v)
 
 
 def decode_payload(text: Column) -> tuple[Column, Column]:

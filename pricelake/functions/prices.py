@@ -42,28 +42,17 @@ def as_double(p: Column) -> Column:
     return F.try_variant_get(p, "$", "double")
 
 
-def is_falsy(p: Column) -> Column:
-    """Absent, null, false, zero, empty string, empty array or empty object."""
-    t = variant_type(p)
-    return (
-        p.isNull()
-        | is_json_null(p)
-        | ((t == "BOOLEAN") & ~F.coalesce(F.try_variant_get(p, "$", "boolean"), F.lit(True)))
-        | (is_number(p) & (as_double(p) == 0))
-        | ((t == "STRING") & (F.try_variant_get(p, "$", "string") == ""))
-        | (t.startswith("ARRAY") & (F.size(F.try_variant_get(p, "$", "array<variant>")) == 0))
-        | (t.startswith("OBJECT") & (F.size(as_object(p)) == 0))
-    )
 
 
-def describe(p: Column) -> Column:
-    """The facts about a price value that the filters need, computed once:
-    struct<t: type name, num: double, txt: string, size: int>."""
-    t = variant_type(p)
+def describe(p: Column, t: Column) -> Column:
+    """The facts about a price value that the filters need, computed once
+    from its value ``p`` and its already computed type name ``t``:
+    struct<t, num: double (numbers and strings), txt: string (strings and
+    booleans), size: int (arrays and objects)>."""
     return F.struct(
         t.alias("t"),
-        F.try_variant_get(p, "$", "double").alias("num"),
-        F.try_variant_get(p, "$", "string").alias("txt"),
+        F.when(_is_number_type(t) | (t == "STRING"), F.try_variant_get(p, "$", "double")).alias("num"),
+        F.when((t == "STRING") | (t == "BOOLEAN"), F.try_variant_get(p, "$", "string")).alias("txt"),
         F.when(t.startswith("ARRAY"), F.size(F.try_variant_get(p, "$", "array<variant>")))
         .when(t.startswith("OBJECT"), F.size(as_object(p))).alias("size"),
     )
@@ -101,9 +90,6 @@ def described_price(info: Column) -> Column:
     return F.when(F.abs(d) < F.lit(PRICE_LIMIT), d.cast(PRICE))
 
 
-def overflows(p: Column) -> Column:
-    """A numeric price whose magnitude is at least 10^10 (or not finite)."""
-    return ~(F.abs(as_double(p)) < F.lit(PRICE_LIMIT))
 
 
 def to_price(p: Column) -> Column:

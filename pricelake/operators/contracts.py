@@ -114,9 +114,3 @@ def check_batch(df: DataFrame, table: str | None, key: list[str], partition_col:
     if table:
         _raise_if_broken(_totals(parts, table), table)
     return {p["_part"]: p["rows"] for p in parts}
-
-
-def require_clean(df: DataFrame, table: str) -> None:
-    """Raise ContractViolation when ``df`` breaks any constraint of ``table``."""
-    spec = TABLES[table]
-    _raise_if_broken(_totals(_per_partition(df, table, spec["key"], None).collect(), table), table)

@@ -106,9 +106,12 @@ def examine(landing: DataFrame, sources: DataFrame) -> DataFrame:
     cands = F.when(shape == PRICE_MAP, _price_map_candidates(F.col("entries"), F.col("vs_currencies"))).when(
         shape == ASSET_RECORDS, _asset_record_candidates(F.col("entries"))
     )
-    described = F.transform(cands, lambda q: F.struct(
+    typed = F.transform(cands, lambda q: F.struct(
         q["coin_id"].alias("coin_id"), q["vs_currency"].alias("vs_currency"), q["p"].alias("p"),
-        prices.describe(q["p"]).alias("info")))
+        F.schema_of_variant(q["p"]).alias("t")))
+    described = F.transform(typed, lambda q: F.struct(
+        q["coin_id"].alias("coin_id"), q["vs_currency"].alias("vs_currency"), q["p"].alias("p"),
+        prices.describe(q["p"], q["t"]).alias("info")))
     rows = rows.withColumn(
         "candidates",
         F.transform(described, lambda q: F.struct(

@@ -164,7 +164,8 @@ class Table:
         self._with_partition(batch).write.parquet(path)
         return self.spark.read.schema(self._stored_schema()).parquet(path)
 
-    def upsert(self, batch: DataFrame, how: str = "replace", order: str | None = None) -> list:
+    def upsert(self, batch: DataFrame, how: str = "replace", order: str | None = None,
+               staged: bool = False) -> list:
         """Merge ``batch`` by key and rewrite the touched partitions.
 
         how='replace': a batch row replaces the stored row of its key.
@@ -172,9 +173,10 @@ class Table:
         Rows of untouched keys are never removed.  An empty batch writes
         nothing.  A batch breaking the table's constraints raises
         ContractViolation before anything is written.  Returns the touched
-        partition values.
+        partition values.  ``staged=True`` says the batch is already a
+        written table (read straight from files), so it is not staged again.
         """
-        staged = self.stage(batch)
+        staged = self._with_partition(batch) if staged else self.stage(batch)
         self.last_batch = staged.select(*self.columns)
         sizes = check_batch(staged, self.contract, self.key, self.partition_col)
         touched = sorted(sizes)

@@ -125,3 +125,18 @@ def test_stale_source_days_match_model(spark, request, name):
     assert got == want
     if name == "sf01":
         assert want
+
+
+def test_gold_lineage_matches_model(spark, folder):
+    want = {}
+    for (ld, src, ts), info in model.examine(folder).items():
+        if info["shape"] not in ("price_map", "asset_records") or info["reason"]:
+            continue
+        seen = set()
+        for coin, code, _, _, kept in info["cands"]:
+            if kept and (coin, code) not in seen:
+                seen.add((coin, code))
+                key = (ts.date(), coin, code, src, ld, ts)
+                want[key] = want.get(key, 0) + 1
+    got = {tuple(r[:6]): r.quotes for r in gold_queries.gold_lineage(spark, folder).collect()}
+    assert got == want

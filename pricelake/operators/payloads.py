@@ -93,8 +93,10 @@ def examine(landing: DataFrame, sources: DataFrame) -> DataFrame:
     """Decode and check every landing row.
 
     Adds: kind, shape, parsed (known shape), reason (NULL when accepted or
-    not parsed), coins (the decoded top-level object) and candidates:
-    array<struct<coin_id, vs_currency, p variant, kept boolean>>.
+    not parsed), coins (the decoded top-level object), entries and
+    candidates: array<struct<coin_id, vs_currency, p variant, info, kept>>,
+    where info holds the price's type, numeric value and text (computed
+    once, see prices.describe) and kept applies the provider's filter.
     """
     prepare(landing.sparkSession)
     rows = with_settings(landing, sources)

@@ -140,3 +140,25 @@ def test_gold_lineage_matches_model(spark, folder):
                 want[key] = want.get(key, 0) + 1
     got = {tuple(r[:6]): r.quotes for r in gold_queries.gold_lineage(spark, folder).collect()}
     assert got == want
+
+
+def test_gold_source_weights_match_model(spark, folder):
+    versions, quotes = {}, {}
+    for (ld, src, ts), info in model.examine(folder).items():
+        if info["shape"] not in ("price_map", "asset_records") or info["reason"]:
+            continue
+        seen = set()
+        for coin, code, _, _, kept in info["cands"]:
+            if kept and (coin, code) not in seen:
+                seen.add((coin, code))
+                key = (ts.date(), coin, code, src)
+                quotes[key] = quotes.get(key, 0) + 1
+                versions.setdefault(key, set()).add((ld, ts))
+    totals = {}
+    for (day, coin, code, _), n in quotes.items():
+        totals[(day, coin, code)] = totals.get((day, coin, code), 0) + n
+    rows = gold_queries.gold_source_weights(spark, folder).collect()
+    assert {tuple(r[:4]): (r.versions, r.quotes) for r in rows} == {
+        k: (len(versions[k]), n) for k, n in quotes.items()}
+    for r in rows:
+        assert r.share == pytest.approx(r.quotes / totals[(r.metric_date, r.coin_id, r.vs_currency)])

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from pricelake.session import materialize
 
-COMMON_SHARE = 500_000
+COMMON_SHARE = 2_000_000
 #: Longer pre-tokens are never treated as common, which bounds what tasks receive.
 COMMON_CHARS = 40
 _FLUSH_WORDS = 300_000
@@ -134,17 +134,20 @@ def token_counts(docs: DataFrame, model_path: str, id_column: str = "doc_id",
         per_document,
         f"row long, id {id_type}, n_bytes long, known long, rare array<struct<part:string,n:long>>",
     )
-    # The first row of a document carries what is known; a document without rare
+    # The first row of a document carries what is known of it; a document without rare
     # pre-tokens has its own row number as key, so that such rows spread.
+    first = F.coalesce("pos", F.lit(0)) == 0
     parts = read.select("row", "id", "n_bytes", "known", F.posexplode_outer("rare").alias("pos", "rare")).select(
-        "row", "id", "n_bytes",
-        F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("known")).otherwise(0).alias("known"),
+        "row", *(F.when(first, F.col(name)).alias(name) for name in ("id", "n_bytes", "known")),
         F.coalesce(F.col("rare.part"), F.concat(F.lit(" row "), "row")).alias("part"),
         F.coalesce(F.col("rare.n"), F.lit(0)).alias("n"),
     )
     return (
         parts.join(vocabulary.select("part", "pieces"), "part", "left")
-        .groupBy("row", "id", "n_bytes")
-        .agg(F.sum(F.col("known") + F.col("n") * F.coalesce("pieces", F.lit(0))).alias("n_tokens"))
+        .groupBy("row")
+        .agg(
+            F.max("id").alias("id"), F.max("n_bytes").alias("n_bytes"),
+            F.sum(F.coalesce("known", F.lit(0)) + F.col("n") * F.coalesce("pieces", F.lit(0))).alias("n_tokens"),
+        )
         .select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
     )

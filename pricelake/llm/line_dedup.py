@@ -18,12 +18,10 @@ Everything is built-in DataFrame functions.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.session import materialize, scratch_path
+from pricelake.session import materialize, materialize_by_key
 
 BLOCKS = 4
 
@@ -112,7 +110,6 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, id_column: str =
     even if that one goes as well.  Null texts stay null; a text whose lines all go becomes
     empty.  A row that repeats another's id and text is the same document and gets its lines.
     """
-    spark = docs.sparkSession
     row = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"),
                    F.xxhash64(text_column).alias("text"))
     lines = docs.where(F.col(text_column).isNotNull()).select(
@@ -120,16 +117,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, id_column: str =
     ).withColumn("line", F.trim("whole"))
     long = F.length("line") >= min_chars
     place = F.struct("doc", "at")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"distinct_lines_{uuid.uuid4().hex}"
-    # Bucketed by its key, the table joins with what is found about lines without another shuffle.
-    (
+    distinct = materialize_by_key(
         lines.where(long).groupBy(F.xxhash64("line").alias("line_id"))
         .agg(F.min(F.struct(place.alias("place"), "whole")).alias("first"))
-        .select("line_id", "first.place", "first.whole")
-        .write.bucketBy(buckets, "line_id").option("path", scratch_path(spark, "distinct-lines")).saveAsTable(name)
+        .select("line_id", "first.place", "first.whole"),
+        ["line_id"], "distinct-lines",
     )
-    distinct = spark.table(name)
     gone = materialize(_near_repeats(distinct.withColumn("line", F.trim("whole"))), "near-lines")
     kept = distinct.join(gone.hint("shuffle_hash"), "line_id", "left_anti").select("place.doc", "place.at", "whole").union(
         lines.where(~long).select("doc", "at", "whole"))
@@ -138,8 +131,6 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, id_column: str =
         .select("doc", F.array_join(F.transform("kept", lambda x: x["whole"]), "\n").alias("text"),
                 F.size("kept").alias("n_kept"))
     )
-    rebuilt = materialize(rebuilt, "kept-lines")
-    spark.sql(f"DROP TABLE {name}")
     narrow = docs.select(
         *(F.lit(None).alias(c) if c == text_column else F.col(c) for c in docs.columns),
         row.alias("_doc"), F.size(F.split(text_column, "\n")).alias("_lines"),

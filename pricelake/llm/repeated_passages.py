@@ -23,7 +23,6 @@ Copies of a text are set aside first: they are repeated as a whole.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +30,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.session import materialize, scratch_path
+from pricelake.session import materialize, materialize_by_key
 
 LENGTH = 200
-GRAM = 64
+GRAM = 100
 _SLICE = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -128,20 +127,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
     the maximal removed ranges) and ``kept_sha256``.  A null text counts as empty; texts
     shorter than ``length`` keep everything.
     """
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_column), F.lit(""))
     keyed = docs.select(F.col(id_column).alias("id"), text.alias("text")).select(
         "id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"), "text"
     )
     key = ["hash", "size"]
-    # Bucketed by its key, this table meets what is found out about its texts without another shuffle.
-    name = f"distinct_texts_{uuid.uuid4().hex}"
-    (
-        keyed.groupBy(*key).agg(F.count("*").alias("copies"), F.any_value("text").alias("text"))
-        .write.bucketBy(buckets, *key).option("path", scratch_path(spark, "distinct-texts")).saveAsTable(name)
+    texts = materialize_by_key(
+        keyed.groupBy(*key).agg(F.count("*").alias("copies"), F.any_value("text").alias("text")), key, "distinct-texts"
     )
-    texts = spark.table(name)
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roller = Roller(_SLICE + 2 * length)
@@ -243,12 +236,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
                 ["hash", "size", "removed", "kept_sha256"],
             )
 
-    results = materialize(
+    results = (
         texts.join(covered.hint("shuffle_hash"), key, "left").select(*key, "text", "copies", "ranges")
-        .mapInArrow(cut, "hash long, size int, removed array<struct<begin:long,end:long>>, kept_sha256 string"),
-        "results",
+        .mapInArrow(cut, "hash long, size int, removed array<struct<begin:long,end:long>>, kept_sha256 string")
     )
-    spark.sql(f"DROP TABLE {name}")
     return keyed.select("id", *key).join(results, key).select(
         F.col("id").alias(id_column), F.col("size").cast("long").alias("n_bytes"), "removed", "kept_sha256"
     )

@@ -157,15 +157,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
                     ["hash", "size", "first", "n", "anchor", "run"],
                 )
 
-    found = materialize(
+    # Runs and strings are found twice rather than stored: that is cheaper than their space.
+    found = (
         texts.select(*key, "text").where(F.col("size") >= length)
-        .mapInArrow(find_runs, "hash long, size int, first int, n int, anchor long, run long"),
-        "runs",
+        .mapInArrow(find_runs, "hash long, size int, first int, n int, anchor long, run long")
     )
     place = F.xxhash64("hash", "size", "first")
     alike = found.groupBy("anchor", "run").agg(F.count("*").alias("times"), F.min(place).alias("chosen"))
     together = alike.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("times").alias("all")).where("all > 1")
-    digits = alike.join(together, "anchor").select("anchor", "run", "times", "chosen", "kinds")
+    digits = materialize(
+        alike.join(together, "anchor").select("anchor", "run", "times", "chosen", "kinds"), "repeated-anchors"
+    )
     # One run of each kind goes on to the last digit, where an anchor has several kinds.
     marks = (
         found.join(digits, ["anchor", "run"])
@@ -198,13 +200,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
                     )
 
     opened = marks.where("mark.open").groupBy(*key).agg(F.collect_list("mark").alias("marks"))
-    last = materialize(
-        texts.hint("shuffle_hash").join(opened.hint("shuffle_hash"), key).select(*key, "text", "marks")
-        .mapInArrow(strings, "hash long, size int, at int, anchor long, string long"),
-        "strings",
+    last = (
+        texts.join(opened.hint("shuffle_hash"), key).select(*key, "text", "marks")
+        .mapInArrow(strings, "hash long, size int, at int, anchor long, string long")
     )
     digit = ["anchor", "string"]
-    shared = last.join(last.groupBy(*digit).agg(F.count("*").alias("times")).where("times > 1"), digit, "left_semi")
+    repeated = materialize(
+        last.groupBy(*digit).agg(F.count("*").alias("times")).where("times > 1").drop("times"), "repeated-strings"
+    )
+    shared = last.join(repeated, digit, "left_semi")
     covered = (
         marks.where("mark.repeated").select(*key, F.struct("mark.first", "mark.n").alias("range"))
         .union(shared.select(*key, F.struct(F.col("at").alias("first"), F.lit(1).alias("n"))))

@@ -34,7 +34,7 @@ def ingest(fetch_log: DataFrame, sources: DataFrame, logical_dates: list[dt.date
         "logical_date", "source_name",
         F.col("payload").alias("raw_json_payload"),
         F.col("fetched_at").alias("extracted_at"),
-    )
+    ).where(F.col("raw_json_payload").isNotNull())  # a body that isn't JSON never replaces a stored document
     bronze = latest_per_key(docs, BRONZE_KEY, "extracted_at").select(
         "logical_date", "source_name", "raw_json_payload", "extracted_at"
     )

@@ -27,14 +27,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and stream checkpoints below it, so that
-    they survive the loss of an executor.  When the session has none (a
-    local test session), a fresh folder is created and registered.
+    they survive the loss of an executor.  When a local session has none, a
+    fresh folder is created and registered; on a cluster that is an error,
+    since each machine would write to its own disk.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="pricelake-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

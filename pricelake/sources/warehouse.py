@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 import uuid
 from collections.abc import Callable
 
@@ -88,13 +87,11 @@ class Table:
             return None
 
     def written_partitions(self) -> list:
-        """Partition values this table has written (from its file listing)."""
+        """Partition values this table has written: one row per day reaches the driver."""
         own = self._own()
         if own is None:
             return []
-        pattern = re.compile(rf"/{re.escape(self.partition_col)}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/")
-        found = {m.group(1) for f in own.inputFiles() for m in [pattern.search(f)] if m}
-        return sorted(dt.date.fromisoformat(v) for v in found)
+        return sorted(r[0] for r in own.select(self.partition_col).distinct().collect() if r[0])
 
     def _base_rows(self, partitions: list | None, exclude: list) -> DataFrame | None:
         """Base rows with the partition column, for ``partitions`` (all when
@@ -145,13 +142,17 @@ class Table:
         """Stored rows in the table's columns, optionally only some partitions."""
         return self.read_stored(partitions).select(*self.columns)
 
-    def _write(self, df: DataFrame, files_per_partition: int = 1) -> None:
-        """Rewrite the partitions present in ``df``; each partition's rows are
-        spread over ``files_per_partition`` files by a hash of the key."""
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(max(1, files_per_partition)))
+    def _write(self, df: DataFrame) -> None:
+        """Rewrite the partitions present in ``df``.
+
+        Rows are dealt by partition, and adaptive execution splits what is
+        larger than its advisory size: a large stored day is written by
+        several tasks however small the batch, small days by one.
+        """
         (
-            df.repartition(F.col(self.partition_col), bucket)
+            df.hint("rebalance", F.col(self.partition_col))
             .write.mode("overwrite")
+            .option("maxRecordsPerFile", self.rows_per_file)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
             .parquet(self.path)
@@ -189,9 +190,7 @@ class Table:
             merged = keep_latest(stored, staged, self.key, order or "extracted_at")
         else:
             raise ValueError(f"unknown merge {how!r}")
-        # Files per partition follow the largest partition of the batch.
-        fanout = -(-max(sizes.values()) // self.rows_per_file)
-        self._write(merged, fanout)
+        self._write(merged)
         return touched
 
     def create_from(self, rows: DataFrame) -> None:

@@ -31,13 +31,14 @@ def read_file_stream(spark: SparkSession, folder: str, schema, pattern: str = "*
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files matching ``pattern`` in ``folder`` as a stream.
 
-    Files are taken oldest first, so rows arrive in landing order.
+    Files are taken oldest first, so rows arrive in landing order.  What
+    matches may be a file or a table stored as a folder of part files.
     """
     prepare(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def read_landing_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",

@@ -42,6 +42,16 @@ def test_landing_streams_equal_batch(spark, odd, tmp_path):
     assert rows_of(again) == rows_of(want)
 
 
+def test_streams_read_tables_stored_as_folders(spark, odd, tmp_path):
+    folder = str(tmp_path / "tables")
+    for table in ("price_sources", "raw_payloads", "fetch_log"):
+        spark.read.parquet(os.path.join(odd, f"{table}.parquet")).repartition(3).write.parquet(
+            os.path.join(folder, f"{table}.parquet"))
+    assert rows_of(sl.stream_bronze_landing(spark, folder)) == rows_of(
+        bronze_from_landing(inputs.raw_payloads(spark, odd)))
+    assert rows_of(sf.stream_fetch_ingest(spark, folder)) == rows_of(sf.stream_fetch_ingest(spark, odd))
+
+
 def test_fetch_stream_equals_ingest(spark, odd, tmp_path):
     folder = split_copy(odd, str(tmp_path / "fetches"), "fetch_log", "requested_at", 5)
     got = sf.stream_fetch_ingest_at(spark, folder, str(tmp_path / "wh"), max_files_per_trigger=1)

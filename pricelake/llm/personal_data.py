@@ -44,11 +44,11 @@ def mod_97(account: Column) -> Column:
     """Whether a bank account number (country, check digits, number) leaves 1 by 97."""
     turned = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
 
-    def add(rest: Column, char: Column) -> Column:
-        code = F.ascii(char)
+    def add(rest: Column, place: Column) -> Column:
+        code = F.ascii(F.substring(turned, place, F.lit(1)))
         return F.when(code < 65, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
 
-    return F.aggregate(F.split(turned, "(?!^)"), F.lit(0), add) == 1
+    return F.aggregate(F.sequence(F.lit(1), F.length(turned)), F.lit(0), add) == 1
 
 
 def _card(match: Column, context: Column) -> Column:

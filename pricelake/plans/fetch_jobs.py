@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.functions.dates import utc_now
+from pricelake.plans.jobs import store_attempts
 from pricelake.session import scratch_path
 from pricelake.sources import inputs
 from pricelake.sources.http import Transport, fetch, planned_requests, urllib_transport
+from pricelake.sources.warehouse import Warehouse
 
 
 def rest_fetch(spark: SparkSession, data_dir: str, logical_date: dt.date | None = None,
@@ -24,3 +26,14 @@ def rest_fetch(spark: SparkSession, data_dir: str, logical_date: dt.date | None
     path = scratch_path(spark, "fetched")
     attempts.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def fetch_to_bronze(spark: SparkSession, data_dir: str, warehouse: Warehouse, logical_date: dt.date | None = None,
+                    transport: Transport = urllib_transport) -> DataFrame:
+    """Fetch every source's payload for one date and store it in bronze.
+
+    Sources whose requests did not all succeed keep their earlier bronze row
+    and are listed beside the table.  Returns the rows stored.
+    """
+    attempts = rest_fetch(spark, data_dir, logical_date, transport)
+    return store_attempts(warehouse, attempts, inputs.price_sources(spark, data_dir))

@@ -12,10 +12,12 @@ table before reading them again.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import sys
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -27,9 +29,10 @@ from pricelake.operators.catalog import request_plan
 from pricelake.operators.joins import join_small
 
 ATTEMPT_SCHEMA = (
-    "logical_date date, source_name string, request_seq int, asset_id string, url string, "
+    "run_id long, logical_date date, source_name string, request_seq int, asset_id string, url string, "
     "attempt int, requested_at timestamp_ntz, status_code int, body string, error string"
 )
+ATTEMPT_COLUMNS = [field.split()[0] for field in ATTEMPT_SCHEMA.split(", ")]
 
 Transport = Callable[[str, float], tuple]
 
@@ -46,6 +49,14 @@ def urllib_transport(url: str, timeout: float):
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
+def _is_json(body: str | None) -> bool:
+    try:
+        json.loads(body or "")
+    except ValueError:
+        return False
+    return True
+
+
 def _fetch_partition(transport: Transport, attempts: int, retry_wait: float, timeout: float,
                      sleep: Callable[[float], None], clock: Callable[[], dt.datetime]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,7 +64,6 @@ def _fetch_partition(transport: Transport, attempts: int, retry_wait: float, tim
         if not frames:
             return
         plan = pd.concat(frames, ignore_index=True)
-        out = []
         for (_, _), reqs in plan.groupby(["logical_date", "source_name"], sort=True):
             for req in reqs.sort_values("request_seq").itertuples(index=False):
                 delay = 1.0 if pd.isna(req.sleep_seconds) else float(req.sleep_seconds)
@@ -62,21 +72,19 @@ def _fetch_partition(transport: Transport, attempts: int, retry_wait: float, tim
                 for attempt in range(1, attempts + 1):
                     started = clock()
                     status, body, error = transport(req.url, timeout)
-                    out.append((req.logical_date, req.source_name, int(req.request_seq), req.asset_id, req.url,
-                                attempt, started, status, body, error))
-                    if status == 200:
-                        ok = True
+                    ok = status == 200 and _is_json(body)
+                    if status == 200 and not ok:
+                        error = f"response is not JSON for url: {req.url}"
+                    row = pd.DataFrame([(req.run_id, req.logical_date, req.source_name, int(req.request_seq),
+                                         req.asset_id, req.url, attempt, started, status, body, error)],
+                                       columns=ATTEMPT_COLUMNS)
+                    yield row.astype({"status_code": "Int32"})  # at once, so that a task holds one body
+                    if ok:
                         break
                     if attempt < attempts:
                         sleep(retry_wait)
                 if not ok:
                     break
-        if out:
-            cols = ["logical_date", "source_name", "request_seq", "asset_id", "url", "attempt",
-                    "requested_at", "status_code", "body", "error"]
-            df = pd.DataFrame(out, columns=cols)
-            df["status_code"] = df["status_code"].astype("Int32")
-            yield df
 
     return run
 
@@ -88,17 +96,22 @@ def fetch(requests: DataFrame, transport: Transport = urllib_transport, attempts
 
     ``requests`` needs logical_date, source_name, request_seq, asset_id, url
     and sleep_seconds (the throttle before every request; NULL means 1 s).
+    A response that isn't JSON counts as a failed attempt.  The result has the
+    columns of recorded attempts: every call gives each source and date a new
+    ``run_id``, so its rows can be ingested like any others.
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    requests = requests.withColumn("run_id", F.xxhash64("logical_date", "source_name", F.lit(uuid.uuid4().hex)))
     # The task function travels by value, so executors need no installed copy
     # of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # One task per source (an explicit count, so adaptive execution does not
-    # merge sources into fewer, slower tasks).
+    # All requests of a source go to one task, which some sources share.  The count is
+    # explicit, so adaptive execution does not merge sources into fewer, slower tasks.
     n_sources = max(1, requests.select("source_name").distinct().count())
     by_source = requests.repartition(n_sources, "source_name").sortWithinPartitions("source_name", "request_seq")
-    return by_source.mapInPandas(_fetch_partition(transport, attempts, retry_wait, timeout, sleep, clock),
-                                 ATTEMPT_SCHEMA)
+    fetched = by_source.mapInPandas(_fetch_partition(transport, attempts, retry_wait, timeout, sleep, clock),
+                                    ATTEMPT_SCHEMA)
+    return fetched.select(F.xxhash64("run_id", "request_seq", "attempt").alias("response_id"), "*")
 
 
 def planned_requests(sources: DataFrame, logical_date: dt.date) -> DataFrame:

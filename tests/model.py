@@ -217,7 +217,7 @@ def fetch_runs(folder):
                 try:
                     body_obj = _strict(last[2])
                 except Exception:
-                    body_obj = None
+                    ok = False
                 if style == "per_asset" and not isinstance(body_obj, dict):
                     ok = False
             if not ok:

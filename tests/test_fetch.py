@@ -1,11 +1,15 @@
 """The HTTP fetcher with a scripted in-process transport and a fake sleep."""
 
 import datetime as dt
+import json
 
 import pandas as pd
 
 from pricelake import schemas
+from pricelake.plans.jobs import store_attempts
+from pricelake.session import materialize
 from pricelake.sources.http import _fetch_partition, fetch, planned_requests
+from pricelake.sources.warehouse import Warehouse
 
 BATCH_URL = "https://example.invalid/simple/price?ids=bitcoin,ethereum&vs_currencies=usd,eur"
 
@@ -34,7 +38,7 @@ def plan_frame():
              url="https://example.invalid/assets/ethereum", sleep_seconds=0.7),
         dict(logical_date=dt.date(2024, 1, 1), source_name="ar", request_seq=2, asset_id="solana",
              url="https://example.invalid/assets/solana", sleep_seconds=None),
-    ])
+    ]).assign(run_id=1)
 
 
 def run_partition(responses):
@@ -61,11 +65,35 @@ def test_retry_then_success_and_source_stops_at_exhausted_request():
     assert sleeps == [0.7, 0.7, 10.0, 1.2, 10.0]
 
 
-def test_fetch_job_runs_in_spark(spark):
-    sources = spark.createDataFrame([
+def test_response_that_is_not_json_is_retried():
+    out, _ = run_partition({
+        BATCH_URL: [(200, "<html>wait</html>"), (200, '{"bitcoin":{"usd":1}}')],
+        "https://example.invalid/assets/bitcoin": [(503, None)],
+    })
+    pm = out[out.source_name == "pm"]
+    assert list(pm.attempt) == [1, 2] and "not JSON" in pm.error.iloc[0] and pm.error.iloc[1] is None
+
+
+def batch_source(spark):
+    return spark.createDataFrame([
         ("pm", "batch", "price_map", "https://example.invalid", "/simple/price",
          [("bitcoin", "BTC"), ("ethereum", "ETH")], ["usd", "eur"], 0.0, 50),
     ], schemas.SOURCES)
+
+
+def test_fetched_payloads_reach_bronze_and_bad_ones_leave_it(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    sources = batch_source(spark)
+    for body in ['{"bitcoin":{"usd":1}}', "<html>down</html>", None]:
+        attempts = fetch(planned_requests(sources, dt.date(2024, 1, 1)), transport=script({BATCH_URL: [(200, body)]}),
+                         sleep=lambda s: None)
+        store_attempts(wh, materialize(attempts, "attempts"), sources)
+        assert [json.loads(r.raw_json_payload) for r in wh.bronze.read().collect()] == [{"bitcoin": {"usd": 1}}]
+    assert spark.read.parquet(f"{scratch}/failed_runs").count() == 2
+
+
+def test_fetch_job_runs_in_spark(spark):
+    sources = batch_source(spark)
     transport = script({BATCH_URL: [(200, '{"bitcoin":{"usd":1}}')]})
     rows = fetch(planned_requests(sources, dt.date(2024, 1, 1)), transport=transport,
                  sleep=lambda s: None).collect()

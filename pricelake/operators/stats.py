@@ -77,10 +77,11 @@ def gold_metrics(aggs_with_prev: DataFrame, unstorable_change: str = "fail") ->
     """The five gold metrics from daily aggregates and prev_avg_price.
 
     ``unstorable_change='null'`` stores NULL for a change too large for
-    decimal(10,4) instead of failing.
+    decimal(10,4) instead of failing; ``'full'`` gives both percentages in a
+    type that holds them whatever their size.
     """
     df = with_mean(aggs_with_prev, "avg_price")
-    df = with_volatility(df, "volatility_pct")
+    df = with_volatility(df, "volatility_pct", in_full=unstorable_change == "full")
     df = with_change(df, "daily_change_pct", unstorable=unstorable_change)
     return df.select("metric_date", "coin_id", "vs_currency", "avg_price", "min_price", "max_price",
                      "volatility_pct", "daily_change_pct")

@@ -247,7 +247,7 @@ def quote_outliers(spark: SparkSession, data_dir: str, max_deviation_pct: float
         F.percentile_approx(F.col("price").cast("double"), 0.5, 100000).alias("day_median"),
         F.count(F.lit(1)).alias("day_quotes"),
     ).where((F.col("day_quotes") >= min_quotes) & (F.col("day_median") != 0))
-    joined = join_small(q, medians.drop("day_quotes"), keys, "inner")
+    joined = q.join(medians.drop("day_quotes"), keys)
     deviation = (F.col("price").cast("double") - F.col("day_median")) * 100 / F.abs(F.col("day_median"))
     return joined.withColumn("deviation_pct", deviation).where(F.abs("deviation_pct") > max_deviation_pct).select(
         "metric_date", "coin_id", "vs_currency", "source_name", "source_timestamp", "price", "day_median",

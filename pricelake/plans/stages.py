@@ -71,6 +71,13 @@ def quotes_on(quotes: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     return quotes.where(on_days(F.col("source_timestamp"), first, last))
 
 
+def quotes_on_days(quotes: DataFrame, days: set[dt.date]) -> DataFrame:
+    """Quotes fetched on any of ``days``, whose span is pushed to the scan."""
+    if not days:
+        return quotes.limit(0)
+    return quotes_on(quotes, min(days), max(days)).where(metric_day(F.col("source_timestamp")).isin(list(days)))
+
+
 def curate_day(quotes: DataFrame, stored_gold: DataFrame, ds: dt.date) -> DataFrame:
     """Gold rows for one fetch day; the change uses stored gold for ds - 1."""
     aggs = daily_aggregates(quotes_on(quotes, ds, ds))
@@ -84,12 +91,17 @@ def curate_days(quotes: DataFrame, stored_gold: DataFrame) -> DataFrame:
 
 
 def curate_range(quotes: DataFrame, stored_gold: DataFrame | None,
-                 first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+                 first: dt.date | None = None, last: dt.date | None = None,
+                 unstorable_change: str = "fail", days: list[dt.date] | None = None) -> DataFrame:
     """The gold rows a day-by-day run from first to last would leave.
 
     Each day's change uses the range's own average for the day before when
-    it was produced, else the stored row for that day, else 0.
+    it was produced, else the stored row for that day, else 0.  With ``days``,
+    only their rows are returned, from quotes of these days and the ones before
+    them.  See :func:`gold_metrics` for ``unstorable_change``.
     """
+    if days is not None:
+        quotes = quotes_on_days(quotes, {day - dt.timedelta(days=back) for day in days for back in (0, 1)})
     if first is not None and last is not None:
         quotes = quotes_on(quotes, first, last)
     aggs = daily_aggregates(quotes)
@@ -99,8 +111,11 @@ def curate_range(quotes: DataFrame, stored_gold: DataFrame | None,
     elif first is not None and last is not None:
         stored_gold = stored_gold.where(
             F.col("metric_date").between(F.lit(first - dt.timedelta(days=1)), F.lit(last)))
-    return gold_metrics(attach_range_previous(aggs, stored_gold.select(
-        "metric_date", "coin_id", "vs_currency", "avg_price")))
+    with_previous = attach_range_previous(aggs, stored_gold.select(
+        "metric_date", "coin_id", "vs_currency", "avg_price"))
+    if days is not None:
+        with_previous = with_previous.where(F.col("metric_date").isin(list(days)))
+    return gold_metrics(with_previous, unstorable_change)
 
 
 def fetch_day_span(quotes: DataFrame):

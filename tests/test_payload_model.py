@@ -59,11 +59,6 @@ def test_dropped_prices_match_model(spark, folder):
 
 
 def test_gold_from_payloads_matches_model(spark, folder):
-    if folder.endswith("sf0.1"):
-        # Its landed quotes include a daily change too large to store.
-        with pytest.raises(Exception, match="daily_change_pct out of range"):
-            gold_queries.gold_from_payloads(spark, folder).collect()
-        return
     want = model.gold_range(model.quotes(folder))
     got = {(r.metric_date, r.coin_id, r.vs_currency):
            (r.avg_price + 0, r.min_price + 0, r.max_price + 0,

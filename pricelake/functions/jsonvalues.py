@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OBJECT_MAP = "map<string,variant>"
+STRING_START = r'^[ \t\r\n]*"'
+
+# Only documents beyond this size can be too large for one variant.
+LARGE_BYTES = 16 * 1024 * 1024
 
 # Payload kinds reported by the decoder.
 INVALID = "invalid"
@@ -24,32 +28,61 @@ def as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", OBJECT_MAP)
 
 
-def variant_type(v: Column) -> Column:
-    """Spark's type name of a variant value, e.g. BIGINT, STRING, VOID."""
-    return F.schema_of_variant(v)
+def members_one_by_one(text: Column) -> Column:
+    """The object members of a JSON object, each parsed by itself; other members are NULL.
+
+    For documents that exceed what one variant can hold.  A member that exceeds it
+    even so raises an error that names it.
+    """
+    def parsed(member: Column) -> Column:
+        too_large = F.raise_error(F.concat(F.lit("payload member is too large to parse: "), member["key"]))
+        value = F.coalesce(F.try_parse_json(member["value"]), too_large.cast("variant"))
+        return F.struct(member["key"].alias("key"), F.when(member["value"].startswith("{"), value).alias("value"))
+
+    # Sorted by name and place, the last of each run of equal names counts.
+    members = F.array_sort(F.transform(F.map_entries(F.from_json(text, "map<string,string>")), lambda member, at: F.struct(
+        member["key"].alias("key"), at.alias("at"), member["value"].alias("value"))))
+    last = F.transform(F.array(members), lambda all_: F.filter(
+        all_, lambda member, at: ~member["key"].eqNullSafe(F.get(all_, at + 1)["key"])))
+    return F.map_from_entries(F.transform(F.get(last, F.lit(0)), parsed))
+
+
+def document_text(text: Column) -> Column:
+    """The payload's text, or the text inside it when it is a JSON string."""
+    inner = F.try_variant_get(F.try_parse_json(text), "$", "string")
+    return F.when(text.rlike(STRING_START), inner).otherwise(text)
 
 
+def numbers_as_strings(text: Column) -> Column:
+    """JSON text in which members that are numbers have become strings.
+
+    Parsing a number loses how it was written (``0.0``, ``1e-06``); a string keeps it.
+    """
+    # With escaped backslashes and quotes as code points, a string ends at the next quote.
+    plain = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
+    plain = F.replace(plain, F.lit('\\"'), F.lit("\\u0022"))
+    number_member = r'((")[^"]*+"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+    return F.regexp_replace(plain, number_member + r'|("[^"]*+")', "$1$2$3$2$4")
 
 
 def decode_payload(text: Column) -> tuple[Column, Column]:
     """Decode payload text, decoding once more when it is a JSON string.
 
-    Returns ``(kind, value)``: kind is one of invalid, object,
-    encoded_object or other; value is the decoded variant, or NULL unless
-    the payload decodes to an object.
+    Returns ``(kind, members)``: kind is one of invalid, object,
+    encoded_object or other; members is the decoded object as a map, or
+    NULL unless the payload decodes to an object.
     """
     first = F.try_parse_json(text)
     # A valid JSON document whose first token is a quote is a JSON string.
-    is_string = first.isNotNull() & text.rlike(r'^[ \t\r\n]*"')
+    is_string = first.isNotNull() & text.rlike(STRING_START)
     second = F.try_parse_json(F.try_variant_get(first, "$", "string"))
-    decoded = F.when(is_string, second).otherwise(first)
-    is_object = as_object(decoded).isNotNull()
+    large = F.when(first.isNull() & (F.octet_length(text) > LARGE_BYTES), members_one_by_one(text))
+    members = F.coalesce(as_object(F.when(is_string, second).otherwise(first)), large)
     kind = (
-        F.when(first.isNull(), F.lit(INVALID))
-        .when(is_string & second.isNull(), F.lit(INVALID))
-        .when(is_string & is_object, F.lit(ENCODED_OBJECT))
-        .when(is_object, F.lit(OBJECT))
+        F.when(is_string & second.isNull(), F.lit(INVALID))
+        .when(is_string & members.isNotNull(), F.lit(ENCODED_OBJECT))
+        .when(members.isNotNull(), F.lit(OBJECT))
+        .when(first.isNull(), F.lit(INVALID))
         .otherwise(F.lit(OTHER))
     )
-    value = F.when(is_object, decoded)
-    return kind, value
+    return kind, members

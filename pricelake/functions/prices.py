@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelake.functions.jsonvalues import as_object, variant_type
+from pricelake.functions.jsonvalues import as_object
 from pricelake.schemas import PRICE
 
 # A numeric string: optional sign, digits with an optional point, optional
@@ -18,32 +18,11 @@ PRICE_LIMIT = 1e10
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def is_json_null(p: Column) -> Column:
-    return F.is_variant_null(p)
-
-
-def is_number(p: Column) -> Column:
-    t = variant_type(p)
-    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
-
-
-def is_string(p: Column) -> Column:
-    return variant_type(p) == "STRING"
-
-
-def is_numeric(p: Column) -> Column:
-    """A JSON number, or a JSON string holding a decimal number."""
-    text = F.try_variant_get(p, "$", "string")
-    return is_number(p) | (is_string(p) & F.coalesce(text.rlike(NUMERIC_TEXT), F.lit(False)))
-
-
 def as_double(p: Column) -> Column:
     """The nearest double of a numeric price (number or numeric string)."""
     return F.try_variant_get(p, "$", "double")
 
 
-
-
 def describe(p: Column, t: Column) -> Column:
     """The facts about a price value that the filters need, computed once
     from its value ``p`` and its already computed type name ``t``:
@@ -51,14 +30,14 @@ def describe(p: Column, t: Column) -> Column:
     booleans), size: int (arrays and objects)>."""
     return F.struct(
         t.alias("t"),
-        F.when(_is_number_type(t) | (t == "STRING"), F.try_variant_get(p, "$", "double")).alias("num"),
+        F.when(is_number_type(t) | (t == "STRING"), F.try_variant_get(p, "$", "double")).alias("num"),
         F.when((t == "STRING") | (t == "BOOLEAN"), F.try_variant_get(p, "$", "string")).alias("txt"),
         F.when(t.startswith("ARRAY"), F.size(F.try_variant_get(p, "$", "array<variant>")))
         .when(t.startswith("OBJECT"), F.size(as_object(p))).alias("size"),
     )
 
 
-def _is_number_type(t: Column) -> Column:
+def is_number_type(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
@@ -69,7 +48,7 @@ def described_falsy(p: Column, info: Column) -> Column:
         p.isNull()
         | (t == "VOID")
         | ((t == "BOOLEAN") & (info["txt"] == "false"))
-        | (_is_number_type(t) & (info["num"] == 0))
+        | (is_number_type(t) & (info["num"] == 0))
         | ((t == "STRING") & (info["txt"] == ""))
         | ((t.startswith("ARRAY") | t.startswith("OBJECT")) & (info["size"] == 0))
     )
@@ -78,7 +57,7 @@ def described_falsy(p: Column, info: Column) -> Column:
 def described_numeric(info: Column) -> Column:
     """is_numeric from a ``describe`` struct."""
     t = info["t"]
-    return _is_number_type(t) | ((t == "STRING") & F.coalesce(info["txt"].rlike(NUMERIC_TEXT), F.lit(False)))
+    return is_number_type(t) | ((t == "STRING") & F.coalesce(info["txt"].rlike(NUMERIC_TEXT), F.lit(False)))
 
 
 def described_overflow(info: Column) -> Column:
@@ -90,8 +69,6 @@ def described_price(info: Column) -> Column:
     return F.when(F.abs(d) < F.lit(PRICE_LIMIT), d.cast(PRICE))
 
 
-
-
 def to_price(p: Column) -> Column:
     """Numeric price -> nearest double -> decimal(20,10), half away from zero."""
     d = as_double(p)

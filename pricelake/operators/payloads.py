@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import prices
-from pricelake.functions.jsonvalues import ENCODED_OBJECT, INVALID, OBJECT, OTHER, as_object, decode_payload
+from pricelake.functions.jsonvalues import (
+    ENCODED_OBJECT,
+    INVALID,
+    OBJECT,
+    OTHER,
+    as_object,
+    decode_payload,
+    document_text,
+    numbers_as_strings,
+)
 from pricelake.operators.catalog import KNOWN_SHAPES, payload_settings
 from pricelake.operators.joins import join_small
 from pricelake.schemas import SILVER_KEY, VERSION_KEY
@@ -100,8 +109,8 @@ def examine(landing: DataFrame, sources: DataFrame) -> DataFrame:
     """
     prepare(landing.sparkSession)
     rows = with_settings(landing, sources)
-    kind, value = decode_payload(F.col("raw_json_payload"))
-    rows = rows.withColumn("kind", kind).withColumn("coins", as_object(value))
+    kind, coins = decode_payload(F.col("raw_json_payload"))
+    rows = rows.withColumn("kind", kind).withColumn("coins", coins)
     shape = F.col("shape")
     rows = rows.withColumn("parsed", F.coalesce(shape.isin(*KNOWN_SHAPES), F.lit(False)))
     rows = rows.withColumn("entries", F.when(F.col("parsed"), _entries(F.col("coins"))))
@@ -141,9 +150,27 @@ def accepted(examined: DataFrame) -> DataFrame:
     return examined.where(F.col("parsed") & F.col("reason").isNull())
 
 
-def candidate_rows(examined: DataFrame, *keep: str) -> DataFrame:
-    """One row per candidate price of accepted rows (kept or not)."""
-    return accepted(examined).select(
+def with_price_texts(examined: DataFrame) -> DataFrame:
+    """Adds ``text`` to every candidate: the price's JSON text, numbers as the provider wrote them."""
+    as_sent = as_object(F.try_parse_json(numbers_as_strings(document_text(F.col("raw_json_payload")))))
+
+    def price_text(coins: Column, q: Column) -> Column:
+        key = F.when(F.col("shape") == PRICE_MAP, F.lower(q["vs_currency"])).otherwise("priceUsd")
+        sent = F.try_element_at(as_object(F.try_element_at(coins, q["coin_id"])), key)
+        number = F.when(prices.is_number_type(q["info"]["t"]), F.try_variant_get(sent, "$", "string"))
+        return F.coalesce(number, F.to_json(q["p"]))
+
+    # The outer transform binds the parsed document once for all its candidates.
+    texts = F.transform(F.array(as_sent), lambda coins: F.transform(
+        "candidates", lambda q: q.withField("text", price_text(coins, q))))
+    return examined.withColumn("candidates", F.get(texts, F.lit(0)))
+
+
+def candidate_rows(examined: DataFrame, *keep: str, texts: bool = False) -> DataFrame:
+    """One row per candidate price of accepted rows (kept or not); with
+    ``texts``, the price's JSON text is added."""
+    rows = accepted(examined)
+    return (with_price_texts(rows) if texts else rows).select(
         *keep, "shape", "source_name", "extracted_at", F.explode("candidates").alias("q")
     ).select(
         *keep,
@@ -154,12 +181,13 @@ def candidate_rows(examined: DataFrame, *keep: str) -> DataFrame:
         F.col("extracted_at").alias("source_timestamp"),
         F.col("q.p").alias("p"),
         F.col("q.kept").alias("kept"),
+        *([F.col("q.text").alias("text")] if texts else []),
     )
 
 
-def quote_rows(examined: DataFrame, *keep: str) -> DataFrame:
+def quote_rows(examined: DataFrame, *keep: str, texts: bool = False) -> DataFrame:
     """Quotes of every accepted landing row, repeats kept (one per copy)."""
-    q = candidate_rows(examined, *keep).where("kept")
+    q = candidate_rows(examined, *keep, texts=texts).where("kept")
     return q.withColumn("price", prices.to_price(F.col("p")))
 
 
@@ -203,13 +231,13 @@ def refused_versions(examined: DataFrame) -> DataFrame:
 def decoded_versions(landing: DataFrame) -> DataFrame:
     """One row per version: kind and the decoded object as compact JSON."""
     prepare(landing.sparkSession)
-    kind, value = decode_payload(F.col("raw_json_payload"))
-    rows = landing.select(*VERSION_KEY, kind.alias("kind"), F.to_json(value).alias("payload"))
+    kind, members = decode_payload(F.col("raw_json_payload"))
+    rows = landing.select(*VERSION_KEY, kind.alias("kind"), F.to_json(members).alias("payload"))
     return rows.dropDuplicates(VERSION_KEY)
 
 
 __all__ = [
     "ASSET_RECORDS", "BAD_ENTRY", "BAD_PRICE", "ENCODED_OBJECT", "INVALID", "INVALID_JSON",
     "OBJECT", "OTHER", "OVERFLOW", "PRICE_MAP", "accepted", "candidate_rows", "decoded_versions",
-    "examine", "parsed", "parsed_quotes", "quote_rows", "quotes", "refused_versions", "with_settings",
+    "examine", "parsed", "parsed_quotes", "quote_rows", "quotes", "refused_versions", "with_price_texts", "with_settings",
 ]

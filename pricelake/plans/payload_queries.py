@@ -96,18 +96,18 @@ def drop_null_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_falsy_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """asset_records entries dropped because priceUsd is absent or falsy."""
-    c = payloads.candidate_rows(_examined(spark, data_dir), "logical_date").where(
+    c = payloads.candidate_rows(_examined(spark, data_dir), "logical_date", texts=True).where(
         (F.col("shape") == payloads.ASSET_RECORDS) & ~F.col("kept"))
     return c.select("logical_date", "source_name", F.col("source_timestamp").alias("extracted_at"),
-                    "coin_id", F.to_json("p").alias("raw_price")).dropDuplicates(
+                    "coin_id", F.col("text").alias("raw_price")).dropDuplicates(
         ["logical_date", "source_name", "extracted_at", "coin_id"])
 
 
 def price_to_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept price's JSON text and its ten-place decimal."""
-    q = payloads.quote_rows(_examined(spark, data_dir))
+    q = payloads.quote_rows(_examined(spark, data_dir), texts=True)
     return q.select("coin_id", "vs_currency", "source_name", "source_timestamp",
-                    F.to_json("p").alias("raw_value"), "price").dropDuplicates(SILVER_KEY)
+                    F.col("text").alias("raw_value"), "price").dropDuplicates(SILVER_KEY)
 
 
 def stamp_lineage(spark: SparkSession, data_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:

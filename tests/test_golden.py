@@ -16,11 +16,11 @@ DAY = dt.date
 
 
 def sources_df(spark, pm_currencies=("usd", "eur")):
-    coins = [("bitcoin", "BTC"), ("ethereum", "ETH"), ("cardano", "ADA"), ("solana", "SOL"), ("dogecoin", "DOGE")]
+    coins = [("orvane", "ORV"), ("tessil", "TSL"), ("brimcoin", "BRM"), ("lumora", "LMR")]
     rows = [
-        ("pm", "batch", "price_map", "https://example.invalid", "/simple/price", coins,
-         list(pm_currencies) if pm_currencies is not None else None, 1.2, 50),
-        ("ar", "per_asset", "asset_records", "https://example.invalid", "/assets", coins[:2], ["usd"], 0.7, 100),
+        ("pm", "batch", "price_map", "https://example.invalid", "/quotes", coins,
+         list(pm_currencies) if pm_currencies is not None else None, 0.5, 30),
+        ("ar", "per_asset", "asset_records", "https://example.invalid", "/coins", coins[:2], ["usd"], 0.25, 90),
     ]
     return spark.createDataFrame(rows, schemas.SOURCES)
 
@@ -32,28 +32,28 @@ def bronze_df(spark, rows):
 # Provider payloads below are made up for the test; some are deliberately
 # malformed (truncated JSON, non-object entries, non-numeric prices).
 GOLDEN_BRONZE = [
-    (DAY(2024, 1, 1), "pm", '{"bitcoin":{"usd":40000,"eur":38000},"ethereum":{"usd":2000,"eur":null},"cardano":{"usd":0}}',
+    (DAY(2024, 1, 1), "pm", '{"orvane":{"usd":250,"eur":220},"tessil":{"usd":12,"eur":null},"brimcoin":{"usd":0}}',
      T(2024, 1, 1, 0, 5, 0)),
-    (DAY(2024, 1, 1), "ar", '{"bitcoin":{"id":"bitcoin","priceUsd":"40230.12"},"ethereum":{}}', T(2024, 1, 1, 0, 5, 2)),
-    (DAY(2024, 1, 2), "pm", '{"bitcoin":{"usd":42000,"eur":37050,"gbp":33000},"cardano":{"usd":0.5}}', T(2024, 1, 2, 0, 5, 0)),
-    (DAY(2024, 1, 2), "ar", '{"bitcoin":{"priceUsd":"42100"},"ethereum":{"priceUsd":"2100.5"}}', T(2024, 1, 2, 0, 5, 2)),
-    (DAY(2024, 1, 2), "other", '{"bitcoin":{"usd":1}}', T(2024, 1, 2, 0, 5, 4)),
-    (DAY(2024, 1, 4), "pm", '{"bitcoin":{"usd":43000}}', T(2024, 1, 4, 0, 5, 0)),
-    (DAY(2024, 1, 4), "ar", '{"bitcoin":{"priceUsd":""},"ethereum":{"priceUsd":0},"solana":{"priceUsd":"0"}}',
+    (DAY(2024, 1, 1), "ar", '{"orvane":{"id":"orvane","priceUsd":"251.5"},"tessil":{}}', T(2024, 1, 1, 0, 5, 2)),
+    (DAY(2024, 1, 2), "pm", '{"orvane":{"usd":260,"eur":209,"gbp":190},"brimcoin":{"usd":0.5}}', T(2024, 1, 2, 0, 5, 0)),
+    (DAY(2024, 1, 2), "ar", '{"orvane":{"priceUsd":"261"},"tessil":{"priceUsd":"12.6"}}', T(2024, 1, 2, 0, 5, 2)),
+    (DAY(2024, 1, 2), "other", '{"orvane":{"usd":1}}', T(2024, 1, 2, 0, 5, 4)),
+    (DAY(2024, 1, 4), "pm", '{"orvane":{"usd":270}}', T(2024, 1, 4, 0, 5, 0)),
+    (DAY(2024, 1, 4), "ar", '{"orvane":{"priceUsd":""},"tessil":{"priceUsd":0},"lumora":{"priceUsd":"0"}}',
      T(2024, 1, 4, 0, 5, 2)),
 ]
 
 GOLDEN_GOLD = {
-    (DAY(2024, 1, 1), "bitcoin", "EUR"): ("38000", "38000", "38000", "0", "0"),
-    (DAY(2024, 1, 1), "bitcoin", "USD"): ("40115.06", "40000", "40230.12", "0.5753", "0"),
-    (DAY(2024, 1, 1), "cardano", "USD"): ("0", "0", "0", None, "0"),
-    (DAY(2024, 1, 1), "ethereum", "USD"): ("2000", "2000", "2000", "0", "0"),
-    (DAY(2024, 1, 2), "bitcoin", "EUR"): ("37050", "37050", "37050", "0", "-2.5"),
-    (DAY(2024, 1, 2), "bitcoin", "USD"): ("42050", "42000", "42100", "0.2381", "4.8235"),
-    (DAY(2024, 1, 2), "cardano", "USD"): ("0.5", "0.5", "0.5", "0", "0"),
-    (DAY(2024, 1, 2), "ethereum", "USD"): ("2100.5", "2100.5", "2100.5", "0", "5.025"),
-    (DAY(2024, 1, 4), "bitcoin", "USD"): ("43000", "43000", "43000", "0", "0"),
-    (DAY(2024, 1, 4), "solana", "USD"): ("0", "0", "0", None, "0"),
+    (DAY(2024, 1, 1), "orvane", "EUR"): ("220", "220", "220", "0", "0"),
+    (DAY(2024, 1, 1), "orvane", "USD"): ("250.75", "250", "251.5", "0.6", "0"),
+    (DAY(2024, 1, 1), "brimcoin", "USD"): ("0", "0", "0", None, "0"),
+    (DAY(2024, 1, 1), "tessil", "USD"): ("12", "12", "12", "0", "0"),
+    (DAY(2024, 1, 2), "orvane", "EUR"): ("209", "209", "209", "0", "-5"),
+    (DAY(2024, 1, 2), "orvane", "USD"): ("260.5", "260", "261", "0.3846", "3.8883"),
+    (DAY(2024, 1, 2), "brimcoin", "USD"): ("0.5", "0.5", "0.5", "0", "0"),
+    (DAY(2024, 1, 2), "tessil", "USD"): ("12.6", "12.6", "12.6", "0", "5"),
+    (DAY(2024, 1, 4), "orvane", "USD"): ("270", "270", "270", "0", "0"),
+    (DAY(2024, 1, 4), "lumora", "USD"): ("0", "0", "0", None, "0"),
 }
 
 
@@ -96,37 +96,37 @@ def normalize_one(spark, payload, shape="pm", currencies=("usd", "eur")):
 
 # Made-up payloads, several deliberately corrupted, one per rule.
 @pytest.mark.parametrize("payload,shape,currencies,reason,quotes", [
-    ('{"bitcoin":null}', "pm", ("usd",), "bad_entry", {}),
-    ('{"bitcoin":5}', "ar", ("usd",), "bad_entry", {}),
-    ('"{\\"bitcoin\\":{\\"usd\\":1}}"', "pm", ("usd",), None, {("bitcoin", "USD"): D("1")}),
-    ('{"bitcoin":{"USD":1}}', "pm", ("usd",), None, {}),
-    ('{"bitcoin":{"usd":1}}', "pm", None, None, {("bitcoin", "USD"): D("1")}),
-    ('{"bitcoin":{"usd":1}}', "pm", (), None, {}),
-    ('{"bitcoin":{"usd":0}}', "pm", ("usd",), None, {("bitcoin", "USD"): D("0")}),
-    ('{"bitcoin":{"priceUsd":0}}', "ar", ("usd",), None, {}),
-    ('{"bitcoin":{"usd":""}}', "pm", ("usd",), "bad_price", {}),
-    ('{"bitcoin":{"priceUsd":""}}', "ar", ("usd",), None, {}),
-    ('{"bitcoin":{"usd":-1}}', "pm", ("usd",), None, {("bitcoin", "USD"): D("-1")}),
-    ('{"bitcoin":{"usd":"abc"}}', "pm", ("usd",), "bad_price", {}),
-    ('{"bitcoin":{"priceUsd":"67123.1234567890499999"}}', "ar", ("usd",), None,
-     {("bitcoin", "USD"): D("67123.1234567891")}),
-    ('{"bitcoin":{"usd":2}}', "pm", ("usd", "USD"), None, {("bitcoin", "USD"): D("2")}),
-    ('{"bitcoin":{"usd":1e10}}', "pm", ("usd",), "overflow", {}),
-    ('{"bitcoin":{"priceUsd":"0"}}', "ar", ("usd",), None, {("bitcoin", "USD"): D("0")}),
-    ('{"bitcoin":{"priceUsd":" 1.5 "}}', "ar", ("usd",), None, {("bitcoin", "USD"): D("1.5")}),
-    ('{"bitcoin":{"priceUsd":true}}', "ar", ("usd",), "bad_price", {}),
-    ('{"bitcoin":{"priceUsd":[]}}', "ar", ("usd",), None, {}),
-    ('{"bitcoin":{"priceUsd":false}}', "ar", ("usd",), None, {}),
-    ('{"bitcoin":{"priceUsd":{}}}', "ar", ("usd",), None, {}),
-    ('{"bitcoin":{"priceUsd":-0.0}}', "ar", ("usd",), None, {}),
-    ('{"bitcoin":{"priceUsd":[0]}}', "ar", ("usd",), "bad_price", {}),
-    ('{"bitcoin":{"usd":false}}', "pm", ("usd",), "bad_price", {}),
-    ('{"bitcoin":{"usd":null}}', "pm", ("usd",), None, {}),
-    ('{"bitcoin":{"usd":"-0.0"}}', "pm", ("usd",), None, {("bitcoin", "USD"): D("0")}),
-    ('{"bitcoin":{"usd":12345678901234567890123456789012345678901234567890}}', "pm", ("usd",), "overflow", {}),
-    ('{"bitcoin":{"priceUsd":"1_000"}}', "ar", ("usd",), "bad_price", {}),
-    ('{"bitcoin":{"usd":1},"bitcoin":{"usd":2}}', "pm", ("usd",), None, {("bitcoin", "USD"): D("2")}),
-    ('{"bitcoin":{"usd":1}', "pm", ("usd",), "invalid_json", {}),
+    ('{"orvane":null}', "pm", ("usd",), "bad_entry", {}),
+    ('{"orvane":5}', "ar", ("usd",), "bad_entry", {}),
+    ('"{\\"orvane\\":{\\"usd\\":1}}"', "pm", ("usd",), None, {("orvane", "USD"): D("1")}),
+    ('{"orvane":{"USD":1}}', "pm", ("usd",), None, {}),
+    ('{"orvane":{"usd":1}}', "pm", None, None, {("orvane", "USD"): D("1")}),
+    ('{"orvane":{"usd":1}}', "pm", (), None, {}),
+    ('{"orvane":{"usd":0}}', "pm", ("usd",), None, {("orvane", "USD"): D("0")}),
+    ('{"orvane":{"priceUsd":0}}', "ar", ("usd",), None, {}),
+    ('{"orvane":{"usd":""}}', "pm", ("usd",), "bad_price", {}),
+    ('{"orvane":{"priceUsd":""}}', "ar", ("usd",), None, {}),
+    ('{"orvane":{"usd":-1}}', "pm", ("usd",), None, {("orvane", "USD"): D("-1")}),
+    ('{"orvane":{"usd":"abc"}}', "pm", ("usd",), "bad_price", {}),
+    ('{"orvane":{"priceUsd":"318.1234567890499999"}}', "ar", ("usd",), None,
+     {("orvane", "USD"): D("318.1234567891")}),
+    ('{"orvane":{"usd":2}}', "pm", ("usd", "USD"), None, {("orvane", "USD"): D("2")}),
+    ('{"orvane":{"usd":1e10}}', "pm", ("usd",), "overflow", {}),
+    ('{"orvane":{"priceUsd":"0"}}', "ar", ("usd",), None, {("orvane", "USD"): D("0")}),
+    ('{"orvane":{"priceUsd":" 1.5 "}}', "ar", ("usd",), None, {("orvane", "USD"): D("1.5")}),
+    ('{"orvane":{"priceUsd":true}}', "ar", ("usd",), "bad_price", {}),
+    ('{"orvane":{"priceUsd":[]}}', "ar", ("usd",), None, {}),
+    ('{"orvane":{"priceUsd":false}}', "ar", ("usd",), None, {}),
+    ('{"orvane":{"priceUsd":{}}}', "ar", ("usd",), None, {}),
+    ('{"orvane":{"priceUsd":-0.0}}', "ar", ("usd",), None, {}),
+    ('{"orvane":{"priceUsd":[0]}}', "ar", ("usd",), "bad_price", {}),
+    ('{"orvane":{"usd":false}}', "pm", ("usd",), "bad_price", {}),
+    ('{"orvane":{"usd":null}}', "pm", ("usd",), None, {}),
+    ('{"orvane":{"usd":"-0.0"}}', "pm", ("usd",), None, {("orvane", "USD"): D("0")}),
+    ('{"orvane":{"usd":12345678901234567890123456789012345678901234567890}}', "pm", ("usd",), "overflow", {}),
+    ('{"orvane":{"priceUsd":"1_000"}}', "ar", ("usd",), "bad_price", {}),
+    ('{"orvane":{"usd":1},"orvane":{"usd":2}}', "pm", ("usd",), None, {("orvane", "USD"): D("2")}),
+    ('{"orvane":{"usd":1}', "pm", ("usd",), "invalid_json", {}),
     ('[1]', "pm", ("usd",), "invalid_json", {}),
 ])
 def test_payload_edge_cases(spark, payload, shape, currencies, reason, quotes):

@@ -56,7 +56,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_colum
         for query, own in enumerate(asked):
             reached = np.flatnonzero(listed[:, own < lists].any(axis=1) & (ids != query_ids[query]))
             footrule = np.abs(held[reached] - own).sum(axis=1, dtype=np.int64)
-            wanted = max(10 * k, int(rerank * len(ids)))
+            wanted = max(30 * k, int(rerank * len(ids)))
             if len(reached) > wanted:
                 by_distance = footrule * len(ids) + number[: len(reached)]  # ties to the smaller id
                 reached = np.sort(reached[np.argpartition(by_distance, wanted)[:wanted]])

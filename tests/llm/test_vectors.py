@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from pricelake.llm import bit_sliced_index, permutation_index
+from pricelake.llm import bit_sliced_index, permutation_index, queries
 
 
 def vectors(spark):
@@ -37,3 +37,14 @@ def test_recall_of_nearest_neighbours(spark):
         order = [i for i in np.lexsort((np.arange(900), -score)) if i != query][:20]
         recall.append(len(set(order) & set(found["vec_id"])) / 20)
     assert np.mean(recall) >= 0.9
+
+
+def test_recall_on_a_table_of_a_few_thousand(spark, sf01):
+    table = spark.read.parquet(f"{sf01}/embeddings.parquet").toPandas().sort_values("vec_id")
+    ids, rows = table["vec_id"].to_numpy(), np.stack(table["embedding"]).astype(np.float64)
+    recall = []
+    for query, found in queries.similar_vectors(spark, sf01).toPandas().groupby("query_id"):
+        score = (rows * rows[ids == query]).sum(axis=1)
+        order = [i for i in ids[np.lexsort((ids, -score))] if i != query][:20]
+        recall.append(len(set(order) & set(found["vec_id"])) / 20)
+    assert np.mean(recall) >= 0.9

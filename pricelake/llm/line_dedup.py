@@ -105,9 +105,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, id_column: str =
     """``docs`` with each line kept only where it comes first, and ``n_lines`` and ``n_kept``.
 
     Lines are ordered by their document's id (nulls last), then by place.  White space
-    around a line doesn't count.  Lines under ``min_chars`` characters, such as blank lines
-    and brackets, always stay.  A line goes if any earlier line is equal or one edit away,
-    even if that one goes as well.  Null texts stay null; a text whose lines all go becomes
+    around a line doesn't count, and blank lines always stay.  A line goes if any earlier line
+    is equal, or if both have at least ``min_chars`` characters and are one edit apart, even
+    if the earlier one goes as well.  Null texts stay null; a text whose lines all go becomes
     empty.  A row that repeats another's id and text is the same document and gets its lines.
     """
     row = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"),
@@ -115,17 +115,18 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, id_column: str =
     lines = docs.where(F.col(text_column).isNotNull()).select(
         row.alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("at", "whole")
     ).withColumn("line", F.trim("whole"))
-    long = F.length("line") >= min_chars
+    filled = F.col("line").rlike(r"\S")
     place = F.struct("doc", "at")
     distinct = materialize_by_key(
-        lines.where(long).groupBy(F.xxhash64("line").alias("line_id"))
+        lines.where(filled).groupBy(F.xxhash64("line").alias("line_id"))
         .agg(F.min(F.struct(place.alias("place"), "whole")).alias("first"))
         .select("line_id", "first.place", "first.whole"),
         ["line_id"], "distinct-lines",
     )
-    gone = materialize(_near_repeats(distinct.withColumn("line", F.trim("whole"))), "near-lines")
+    long = distinct.withColumn("line", F.trim("whole")).where(F.length("line") >= min_chars)
+    gone = materialize(_near_repeats(long), "near-lines")
     kept = distinct.join(gone.hint("shuffle_hash"), "line_id", "left_anti").select("place.doc", "place.at", "whole").union(
-        lines.where(~long).select("doc", "at", "whole"))
+        lines.where(~filled).select("doc", "at", "whole"))
     rebuilt = (
         kept.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("at", "whole"))).alias("kept"))
         .select("doc", F.array_join(F.transform("kept", lambda x: x["whole"]), "\n").alias("text"),

@@ -17,8 +17,14 @@ from pricelake.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones have; others, noise and empty texts go."""
-    judged = language.predict(docs, language.fit(docs), [*docs.columns])
+    """Documents in a language that the labelled ones have; others, noise and empty texts go.
+
+    When no document is labelled, all that have letters stay.
+    """
+    model = language.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.predict(docs, model, [*docs.columns])
     return judged.where("accepted").select(*docs.columns)
 
 

@@ -30,7 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that an earlier one has; those with nothing left go."""
-    return line_dedup.remove_repeated_lines(docs).where(F.trim("text") != "").select(*docs.columns)
+    return line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

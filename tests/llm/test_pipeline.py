@@ -7,3 +7,9 @@ def test_documents_stay_when_none_has_a_language(spark):
     docs = spark.createDataFrame([(1, None, "été"), (2, None, "12 !"), (3, None, None), (4, None, "some words")],
                                  "doc_id long, lang string, text string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
+def test_copies_with_blank_lines_go(spark):
+    text = "A first line of text\n\n\nand another one"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, None)], "doc_id long, text string")
+    assert [tuple(r) for r in corpus_pipeline.new_lines(spark, docs, "").collect()] == [(1, text)]

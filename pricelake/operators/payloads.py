@@ -23,6 +23,7 @@ from pricelake.functions.jsonvalues import (
     decode_payload,
     document_text,
     numbers_as_strings,
+    object_members,
 )
 from pricelake.operators.catalog import KNOWN_SHAPES, payload_settings
 from pricelake.operators.joins import join_small
@@ -152,7 +153,7 @@ def accepted(examined: DataFrame) -> DataFrame:
 
 def with_price_texts(examined: DataFrame) -> DataFrame:
     """Adds ``text`` to every candidate: the price's JSON text, numbers as the provider wrote them."""
-    as_sent = as_object(F.try_parse_json(numbers_as_strings(document_text(F.col("raw_json_payload")))))
+    as_sent = object_members(numbers_as_strings(document_text(F.col("raw_json_payload"))))
 
     def price_text(coins: Column, q: Column) -> Column:
         key = F.when(F.col("shape") == PRICE_MAP, F.lower(q["vs_currency"])).otherwise("priceUsd")

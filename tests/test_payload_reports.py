@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
+from pricelake.functions import jsonvalues
 from pricelake.functions.jsonvalues import members_one_by_one, numbers_as_strings
 from pricelake.plans import fetch_queries, jobs, landing_queries, payload_queries
 from pricelake.session import prepare
@@ -87,7 +88,24 @@ def test_documents_too_large_for_one_variant_are_parsed_by_member(spark):
     members = F.map_entries(members_one_by_one(F.col("t")))
     got = [r[0] and [tuple(x) for x in r[0]] for r in rows.select(
         F.transform(members, lambda x: F.struct(x["key"], F.to_json(x["value"])))).collect()]
-    assert got == [[("a", '{"usd":2}'), ("b", None), ("c", None)], None, []]
+    assert got == [[("a", '{"usd":2}'), ("b", "null"), ("c", "5")], None, []]
+
+
+def test_large_payloads_decode_like_others(spark, monkeypatch):
+    prepare(spark)
+    # Made-up payloads, some of them damaged on purpose.
+    texts = ['{"a":{"usd":1.5},"b":null,"c":5,"d":"{}","e":[1],"a":{"usd":2}}', '{"a":{"usd":1}', "{'a':{'usd':1}}",
+             '[1,{"a":{"usd":2}}]', '"no object at all"', '{"a":NaN,"b":{"usd":1}}']
+    rows = spark.createDataFrame([(t,) for t in texts + [json.dumps(t) for t in texts]], "t string").repartition(1)
+
+    def decoded():
+        kind, members = jsonvalues.decode_payload(F.col("t"))
+        return rows.select("t", kind, F.to_json(members)).collect()
+
+    want, parse = decoded(), F.try_parse_json
+    monkeypatch.setattr(jsonvalues, "LARGE_BYTES", 10)
+    monkeypatch.setattr(F, "try_parse_json", lambda text: F.when(F.octet_length(text) <= 10, parse(text)))
+    assert decoded() == want
 
 
 def test_flattened_payloads(spark, folder):

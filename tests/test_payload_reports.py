@@ -108,6 +108,16 @@ def test_large_payloads_decode_like_others(spark, monkeypatch):
     assert decoded() == want
 
 
+def test_large_responses_are_stored_like_others(spark, folder, monkeypatch):
+    def assembled():
+        return {r.run_id: json.loads(r.payload) for r in fetch_queries.assemble_payload(spark, folder).collect()}
+
+    want, parse = assembled(), F.try_parse_json
+    monkeypatch.setattr(jsonvalues, "LARGE_BYTES", 60)
+    monkeypatch.setattr(F, "try_parse_json", lambda text: F.when(F.octet_length(text) <= 60, parse(text)))
+    assert want and assembled() == want
+
+
 def test_flattened_payloads(spark, folder):
     for shape, query in (("price_map", payload_queries.flatten_price_map),
                          ("asset_records", payload_queries.flatten_asset_records)):

@@ -1,7 +1,7 @@
 """The operators applied to whole tables, with digests in place of long results.
 
-Each function takes the session and the folder that holds ``documents.parquet`` and
-``embeddings.parquet``.  Tokenizer files are read from ``tokenizers``, by default the
+Each function takes the session and the folder that holds ``documents.parquet``,
+``embeddings.parquet`` and ``benchmark.parquet``, or the rows themselves.  Tokenizer files are read from ``tokenizers``, by default the
 folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pricelake.llm import (
     bit_sliced_index,
     byte_bpe,
+    chat_format,
+    fill_in_middle,
+    importance_resampling,
     language,
     line_dedup,
     packing,
@@ -119,3 +122,30 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["begin"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def middle_filled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample: where it is cut, and what restoring it gives."""
+    samples = fill_in_middle.rearrange(_documents(spark, folder))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                          F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def formatted_chats(messages: DataFrame) -> DataFrame:
+    """Conversations of plain ``text`` by ``conv_id`` and ``turn``, as read back from their formatted form."""
+    content = messages.withColumn("content", chat_format.text_content(F.col("text")))
+    chats = chat_format.format_conversations(content).select("conv_id", "segments", chat_format.whole_text(F.col("segments")).alias("whole"))
+    turns = chat_format.read_messages(F.col("whole"))
+    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = chat_format.learned_text(F.col("segments"))
+    return chats.select(
+        "conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("whole").cast("long").alias("formatted_chars"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of all documents that resembles the benchmark's texts most, with some chance."""
+    return importance_resampling.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -50,25 +50,29 @@ class Encoder:
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """All ids of ``text``, as unsigned 32-bit integers."""
+        return np.concatenate([np.zeros(0, "<u4"), *(np.array(ids, "<u4") for ids in self._parts(text))])
+
+    def _parts(self, text: str) -> Iterator[list[int]]:
+        """The ids part by part, so that those of a long text never are Python numbers all at once."""
         if len(text) <= LONG_TEXT:
-            return self.library.encode_ordinary(text)
-        ids: list[int] = []
+            yield self.library.encode_ordinary(text)
+            return
         begin = 0
         for run in _long_run.finditer(text):
             end = run.end() if run.end() == len(text) else run.end() - 1
-            self._encode_parts(text[begin : run.start()], ids)
-            ids += self.library._encode_single_piece(text[run.start() : end])
+            yield from self._short_parts(text[begin : run.start()])
+            yield self.library._encode_single_piece(text[run.start() : end])
             begin = end
-        self._encode_parts(text[begin:], ids)
-        return ids
+        yield from self._short_parts(text[begin:])
 
-    def _encode_parts(self, text: str, ids: list[int]) -> None:
+    def _short_parts(self, text: str) -> Iterator[list[int]]:
         begin = 0
         while begin < len(text):
             cut = _run_start.search(text, begin + LONG_TEXT)
             end = cut.start() if cut else len(text)
-            ids += self.library.encode_ordinary(text[begin:end])
+            yield self.library.encode_ordinary(text[begin:end])
             begin = end
 
 
@@ -81,7 +85,7 @@ def encode(text: Column | str, ranks_path: str) -> Column:
         encoder = Encoder(ranks)
         for texts in batches:
             yield pa.array(
-                (np.array(encoder.encode(t.as_py() or ""), "<u4").tobytes() for t in texts),
+                (encoder.encode(t.as_py() or "").tobytes() for t in texts),
                 pa.binary(),
             )
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Collection, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ from pricelake.llm.byte_bpe import Encoder
 from pricelake.session import materialize
 
 POWERS_OF_TWO = tuple(1 << k for k in range(31))
+BATCH_BYTES = 4 << 20  # of ids that a task holds before it passes them on
 
 
 class TokenizerFile:
@@ -38,14 +40,23 @@ class TokenizerFile:
     For the common byte-level BPE files, whose ids rise in the order of their
     merges, the tiktoken library finds the same ids about three times as fast.
     Texts that hold the string of a special token, and all other files, go
-    through the tokenizers library itself.
+    through the tokenizers library itself.  Both take much memory, so each is made
+    where it is first needed: in a task, and the latter seldom.
     """
 
     def __init__(self, config: str):
-        self.library = Tokenizer.from_str(config)
         settings = json.loads(config)
+        self.config = config
         self.special = [token["content"] for token in settings.get("added_tokens", [])]
-        self.fast = Encoder(ranks) if (ranks := self._ranks(settings)) else None
+        self.ranks = self._ranks(settings)
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.config)
+
+    @cached_property
+    def fast(self) -> Encoder:
+        return Encoder(self.ranks)
 
     @staticmethod
     def _ranks(settings: dict) -> dict[bytes, int] | None:
@@ -72,10 +83,10 @@ class TokenizerFile:
             bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items() if token not in special
         }
 
-    def encode(self, text: str) -> list[int]:
-        if self.fast and not any(token in text for token in self.special):
+    def encode(self, text: str) -> np.ndarray:
+        if self.ranks and not any(token in text for token in self.special):
             return self.fast.encode(text)
-        return self.library.encode(text, add_special_tokens=False).ids
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 class Fill(NamedTuple):
@@ -133,29 +144,29 @@ def cut(docs: DataFrame, tokenizer_path: str, window: int, end_id: int,
         id_column: str, text_column: str, keep_ids: bool) -> DataFrame:
     """One row per piece: whole windows and a remainder of each document."""
     with open(tokenizer_path, encoding="utf-8") as file:
-        config = file.read()
+        tokenizer = TokenizerFile(file.read())
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = TokenizerFile(config)
         for batch in batches:
-            rows, starts, lengths, sums, totals, parts = [], [], [], [], [], []
+            rows, size = [], 0
             for row, text in enumerate(batch.column(1)):
-                ids = tokenizer.encode(text.as_py() or "")
-                ids.append(end_id)
-                data = np.array(ids, "<u4").tobytes()
+                ids = np.append(tokenizer.encode(text.as_py() or ""), np.uint32(end_id))
                 for start in range(0, len(ids), window):
-                    part = data[4 * start : 4 * (start + window)]
-                    rows.append(row)
-                    starts.append(start)
-                    lengths.append(len(part) // 4)
-                    sums.append(zlib.crc32(part))
-                    totals.append(len(ids))
-                    if keep_ids:
-                        parts.append(part)
-            numbers = [pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals)]
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), *numbers]
-            yield pa.record_batch(columns + [pa.array(parts, pa.binary())] * keep_ids, names)
+                    part = ids[start : start + window].tobytes()
+                    rows.append((row, start, len(part) // 4, zlib.crc32(part), len(ids), *[part] * keep_ids))
+                    size += len(part)
+                    if size > BATCH_BYTES:
+                        yield in_columns(batch, rows)
+                        rows, size = [], 0
+            if rows:
+                yield in_columns(batch, rows)
+
+    def in_columns(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        row, *numbers = zip(*rows, strict=True)
+        kinds = [pa.int64()] * 4 + [pa.binary()] * keep_ids
+        columns = [pa.array(values, kind) for values, kind in zip(numbers, kinds, strict=True)]
+        return pa.record_batch([batch.column(0).take(pa.array(row, pa.int64())), *columns], names)
 
     id_type = docs.schema[id_column].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids

@@ -23,12 +23,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 ORDER = 4
 PER_LANGUAGE = 600
+FOR_LIMITS = 10  # texts that it takes to calibrate a language's rejection
 _GAP, _OTHER_LETTER = 0, 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that different n-grams have different hashes
 _SLICE = 400_000
@@ -173,13 +174,13 @@ def _texts_in_parts(column: pa.Array, table: np.ndarray) -> Iterator[list[np.nda
 
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
         per_language: int = PER_LANGUAGE) -> Model | None:
-    """Models of all languages in ``labelled``; rows without text or label take no part.
+    """Models of all languages in ``labelled``; rows without a label or any letter take no part.
 
-    A fifth of the sample calibrates the rejection.  None when nothing is labelled.
+    A fifth of the sample calibrates the rejection.  None when no row is left.
     """
     table = symbol_table()
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
-        "text is not null and lang is not null"
+        F.col("lang").isNotNull() & has_letter(F.col("text"))
     ).withColumn("hash", F.xxhash64("text"))
     sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("hash")).collect())
     if not sizes:
@@ -189,9 +190,8 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
         *(F.lit(x) for lang, n in sizes.items() for x in (lang, int(places * per_language / max(n, 1)) + 1))
     )
     sample = rows.where(F.pmod("hash", F.lit(places)) < drawn[F.col("lang")]).dropDuplicates(["lang", "hash"])
-    few = F.col("lang").isin([lang for lang, n in sizes.items() if n < 5])
+    few = F.col("lang").isin([lang for lang, n in sizes.items() if n < 5 * FOR_LIMITS])
     for_limits = ~few & (F.pmod(F.shiftright("hash", 32), F.lit(5)) == 0)
-    languages = sorted(sizes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +205,9 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
         .mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     )
-    counts = []
+    languages, counts = sorted(set(found["lang"])), []
+    if not languages:
+        return None
     for lang in languages:
         own = found[found["lang"] == lang].sort_values("gram")
         keys, n = own["gram"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.int64)
@@ -217,23 +219,27 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
         F.avg("entropy").alias("level"), F.stddev_pop("entropy").alias("spread"), F.count("*").alias("n")
     )
     for row in usual.collect():
-        if row["n"] >= 10:
+        if row["n"] >= FOR_LIMITS:
             model.limits[languages.index(row["lang"])] = row["level"] + LIMIT_SPREADS * row["spread"] + 1.0, 6.0
     return model
 
 
-def predict(docs: DataFrame, model: Model | None, keep: list[str], text_column: str = "text") -> DataFrame:
-    """``keep`` of every row with ``lang_pred``, ``score``, ``entropy`` and ``accepted``.
+def has_letter(text: Column) -> Column:
+    """Whether a text has anything to tell a language by; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
+def judge(text: Column | str, model: Model | None) -> Column:
+    """The language of each text: a struct of ``lang_pred``, ``score``, ``entropy`` and ``accepted``.
 
     ``score`` is the predicted language's probability among the model's, given the text.
     Texts that are null or have no letter get ``und``, score 0, and are not accepted;
     so does every text when there is no model.
     """
     table = symbol_table()
-    added = "lang_pred string, score double, entropy double, accepted boolean"
 
-    @F.arrow_udf(added)
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("lang_pred string, score double, entropy double, accepted boolean")
+    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             names, scores, entropies, accepted = [], [], [], []
             for texts in _texts_in_parts(column, table):
@@ -256,4 +262,10 @@ def predict(docs: DataFrame, model: Model | None, keep: list[str], text_column:
                 ["lang_pred", "score", "entropy", "accepted"],
             )
 
-    return docs.withColumn("judged", judge(text_column)).select(*keep, "judged.*")
+    return judged(text)
+
+
+def predict(docs: DataFrame, model: Model | None, keep: list[str], text_column: str = "text") -> DataFrame:
+    """``keep`` of every row with the fields of :func:`judge`."""
+    rows = docs.select(F.struct(*keep).alias("row"), judge(text_column, model).alias("judged"))
+    return rows.select("row.*", "judged.*")

@@ -7,7 +7,8 @@ character would make as many variants as a corpus has characters, so it goes in
 
 1. Leave out one of ``BLOCKS`` blocks at a time.  The edit lies in one of them, so two
    neighbours agree in that variant; most lines share none with another line and are done.
-2. Within a shared block, leave out one character at a time.
+2. Within a shared block, leave out one character at a time.  Blocks of very long lines are
+   cut again first, since leaving out each character takes the square of their length.
 
 Variants keep the place of what was left out, so all lines behind a variant are one edit
 apart, and the earliest of them decides for all: no pairs are formed, however many lines
@@ -18,33 +19,85 @@ Everything is built-in DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.session import materialize, materialize_by_key
 
 BLOCKS = 4
+LONGEST_BLOCK = 1024  # characters; longer ones are cut again before single characters are left out
 
 
-def _blocks(line: Column) -> Column:
-    """For each block: the hash of what lies around it, the block, and whether the line is the longer one.
+def _parts(text: Column, longer: Column) -> Column:
+    """Each of ``BLOCKS`` parts of a text, with a hash of what lies around it.
 
-    A line of n characters is cut at shares of n, to meet lines as long as itself, and at
-    shares of n - 1, to meet lines that lack one character.
+    A text of n characters is cut at shares of n, to meet texts as long as itself, or, as the
+    ``longer`` one, at shares of n - 1, to meet texts that lack one character.
     """
-    size = F.length(line)
+    size = F.length(text)
+    shared = size - longer.cast("int")
 
-    def block(number: int, longer: bool) -> Column:
-        shared = size - int(longer)
+    def part(number: int) -> Column:
         begin = F.floor(shared * number / BLOCKS).cast("int")
         after = shared - F.floor(shared * (number + 1) / BLOCKS).cast("int")
-        around = F.xxhash64(F.lit(number), shared, F.substring(line, F.lit(1), begin), F.right(line, after))
-        return F.struct(
-            around.alias("around"), F.substring(line, begin + 1, size - begin - after).alias("block"),
-            F.lit(longer).alias("longer"),
-        )
+        around = F.xxhash64(F.lit(number), shared, F.substring(text, F.lit(1), begin), F.right(text, after))
+        return F.struct(around.alias("around"), F.substring(text, begin + 1, size - begin - after).alias("block"),
+                        longer.alias("longer"))
+
+    return F.array(*(part(number) for number in range(BLOCKS)))
+
+
+def _blocks(line: Column) -> Column:
+    """The parts of a line, both as the longer one of two lines and otherwise."""
+    return F.concat(_parts(line, F.lit(False)), _parts(line, F.lit(True)))
+
+
+def _shared(blocks: DataFrame) -> DataFrame:
+    """``around`` where more than one line has it."""
+    lines = blocks.groupBy("around").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
+    return lines.where("low <> high").select("around")
+
+
+def _is_short() -> Column:
+    return F.length("block") - F.col("longer").cast("int") <= LONGEST_BLOCK
+
+
+def _cut_again(blocks: DataFrame) -> DataFrame:
+    """Long blocks cut into parts, again and again, until those that lines share are short."""
+    short = []
+    while not blocks.isEmpty():
+        finer = blocks.select("line_id", "place", "around", F.explode(_parts(F.col("block"), F.col("longer"))).alias("b")).select(
+            "line_id", "place", F.xxhash64("around", "b.around").alias("around"), "b.block", "b.longer")
+        finer = materialize(finer, "block-parts")
+        kept = finer.join(_shared(finer), "around", "left_semi").select(finer.columns)
+        short.append(kept.where(_is_short()))
+        blocks = materialize(kept.where(~_is_short()), "long-blocks")
+    return reduce(DataFrame.unionByName, short) if short else blocks
 
-    return F.array(*(block(number, longer) for number in range(BLOCKS) for longer in (False, True)))
+
+def within_one_edit(a: Column, b: Column) -> Column:
+    """Whether putting in, leaving out or replacing one character, or nothing, makes ``a`` of ``b``.
+
+    Halving finds how far they agree; what follows the next character must be equal.  That
+    takes time in proportion to their length.
+    """
+    shorter = F.least(F.length(a), F.length(b))
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.floor((span["low"] + span["high"] + 1) / 2).cast("int")
+        same = F.substring(a, F.lit(1), middle) == F.substring(b, F.lit(1), middle)
+        return F.struct(F.when(same, middle).otherwise(span["low"]).alias("low"),
+                        F.when(same, span["high"]).otherwise(middle - 1).alias("high"))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(shorter + 1)).cast("int"))
+    common = F.aggregate(steps, F.struct(F.lit(0).alias("low"), shorter.alias("high")), halve, lambda span: span["low"])
+
+    def rest(text: Column, other: Column, agree: Column) -> Column:
+        return F.substring(text, agree + 1 + (F.length(text) >= F.length(other)).cast("int"), F.length(text))
+
+    return F.transform(F.array(common), lambda agree: rest(a, b, agree) == rest(b, a, agree))[0]
 
 
 def _variants(block: Column, longer: Column) -> Column:
@@ -65,17 +118,23 @@ def _variants(block: Column, longer: Column) -> Column:
 def _near_repeats(lines: DataFrame) -> DataFrame:
     """``line_id`` of the lines within one edit of an earlier one."""
     blocks = lines.select("line_id", F.explode(_blocks(F.col("line"))).alias("b")).select("line_id", "b.around")
-    shared = (
-        blocks.groupBy("around").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
-        .where("low <> high").select("around")
-    )
-    left = materialize(blocks.join(shared, "around", "left_semi").groupBy("line_id").agg(
+    left = materialize(blocks.join(_shared(blocks), "around", "left_semi").groupBy("line_id").agg(
         F.collect_set("around").alias("shared")), "shared-blocks")
+
+    def shared_blocks(lines: DataFrame) -> DataFrame:
+        return (
+            lines.join(left.hint("shuffle_hash"), "line_id")
+            .select("line_id", "place", "shared", F.explode(_blocks(F.col("line"))).alias("b"))
+            .where(F.array_contains("shared", F.col("b.around"))).select("line_id", "place", "b.*")
+        )
+
+    short = shared_blocks(lines).where(_is_short())
+    long_lines = lines.where(F.length("line") > BLOCKS * LONGEST_BLOCK)
+    if not long_lines.isEmpty():
+        long = materialize(shared_blocks(long_lines).where(~_is_short()), "long-blocks")
+        short = short.unionByName(_cut_again(long))
     variants = materialize(
-        lines.join(left.hint("shuffle_hash"), "line_id")
-        .select("line_id", "place", "shared", F.explode(_blocks(F.col("line"))).alias("b"))
-        .where(F.array_contains("shared", F.col("b.around")))
-        .select("line_id", "place", "b.longer", "b.around", F.explode(_variants(F.col("b.block"), F.col("b.longer"))).alias("v"))
+        short.select("line_id", "place", "longer", "around", F.explode(_variants(F.col("block"), F.col("longer"))).alias("v"))
         .select("line_id", "place", "longer", F.xxhash64("around", "v").alias("variant")),
         "variants",
     )
@@ -95,15 +154,17 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     return (
         pairs.join(texts, "line_id")
         .join(texts.toDF("other_id", "other"), "other_id")
-        .where(F.levenshtein("line", "other", 1) >= 0)
+        .where(within_one_edit(F.col("line"), F.col("other")))
         .select("line_id").distinct()
     )
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
-    """``docs`` with each line kept only where it comes first, and ``n_lines`` and ``n_kept``.
+                          text_column: str = "text", counted: bool = False) -> DataFrame:
+    """``docs`` with each line kept only where it comes first.
 
+    With ``counted``, the columns ``n_lines`` and ``n_kept`` are added, in the place of any
+    that have these names.
     Lines are ordered by their document's id (nulls last), then by place.  White space
     around a line doesn't count, and blank lines always stay.  A line goes if any earlier line
     is equal, or if both have at least ``min_chars`` characters and are one edit apart, even
@@ -132,13 +193,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, id_column: str =
         .select("doc", F.array_join(F.transform("kept", lambda x: x["whole"]), "\n").alias("text"),
                 F.size("kept").alias("n_kept"))
     )
-    narrow = docs.select(
-        *(F.lit(None).alias(c) if c == text_column else F.col(c) for c in docs.columns),
-        row.alias("_doc"), F.size(F.split(text_column, "\n")).alias("_lines"),
-    )
-    joined = narrow.join(rebuilt.toDF("_doc", "_text", "_kept"), "_doc", "left")
-    text = F.when(F.col("_lines") > 0, F.coalesce("_text", F.lit(""))).alias(text_column)
+    # The original row travels in one column, so its names can't clash with those made here.
+    others = (F.lit(None).alias(name) if name == text_column else F.col(name) for name in docs.columns)
+    narrow = docs.select(F.struct(*others).alias("row"), row.alias("doc"),
+                         F.size(F.split(text_column, "\n")).alias("lines"))
+    joined = narrow.join(rebuilt, "doc", "left")
+    text = F.when(F.col("lines") > 0, F.coalesce("text", F.lit(""))).alias(text_column)
+    counts = {"n_lines": F.greatest("lines", F.lit(0)), "n_kept": F.coalesce("n_kept", F.lit(0))} if counted else {}
     return joined.select(
-        *(text if c == text_column else F.col(c) for c in docs.columns),
-        F.greatest("_lines", F.lit(0)).alias("n_lines"), F.coalesce("_kept", F.lit(0)).alias("n_kept"),
+        *(text if name == text_column else F.col("row")[name].alias(name) for name in docs.columns if name not in counts),
+        *(count.alias(name) for name, count in counts.items()),
     )

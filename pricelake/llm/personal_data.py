@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+GROUP = 128  # matches whose places are found together
 
 
 def _digits(match: Column) -> Column:
@@ -119,20 +120,43 @@ def _confirmed(row: Column, kind: Kind) -> Column:
     return kind.confirm(row["match"], _context(row["before"], kind)) if kind.confirm else F.lit(True)
 
 
+def _score(row: Column, kind: Kind) -> Column:
+    """How sure a confirmed match is, from 0 to 1."""
+    return F.lit(kind.score) + F.when(_context(row["before"], kind), 0.1).otherwise(0.0)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
 
+    def size(row: Column) -> Column:
+        return F.length(row["before"]) + F.length(row["match"])
+
     def add(state: Column, row: Column) -> Column:
-        start = state["at"] + F.length(row["before"])
-        end = start + F.length(row["match"])
-        score = F.lit(kind.score) + F.when(_context(row["before"], kind), 0.1).otherwise(0.0)
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+        start, end = state["at"] + F.length(row["before"]), state["at"] + size(row)
+        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), _score(row, kind).alias("score"))
         found = F.when(_confirmed(row, kind), F.array_append(state["found"], span)).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    def in_group(group: Column, at: Column) -> Column:
+        return F.aggregate(group, F.struct(at.alias("at"), none.alias("found")), add, lambda state: state["found"])
+
+    def begins(groups: Column) -> Column:
+        """Where each group begins; the last number is the end of all."""
+        sizes = F.transform(groups, lambda group: F.aggregate(group, F.lit(0), lambda n, row: n + size(row)))
+        return F.aggregate(sizes, F.array(F.lit(0)), lambda ends, n: F.array_append(ends, F.element_at(ends, -1) + n))
+
+    # Appending copies a list, so long lists of matches are placed in groups.
     matches = F.filter(_proposals(text, kind), lambda row: row["match"].isNotNull())
-    return F.when(_possible(text, kind), F.aggregate(matches, begin, add, lambda state: state["found"])).otherwise(none)
+    groups = _bound(matches, lambda rows: F.transform(
+        F.sequence(F.lit(1), F.size(rows), F.lit(GROUP)), lambda first: F.slice(rows, first, GROUP)))
+    found = _bound(groups, lambda groups: F.flatten(F.zip_with(
+        groups, F.slice(begins(groups), F.lit(1), F.size(groups)), in_group)))
+    return F.when(_possible(text, kind), found).otherwise(none)
 
 
 def find(text: Column) -> Column:
@@ -146,22 +170,23 @@ def find(text: Column) -> Column:
     return F.concat(*(_spans(text, kind) for kind in KINDS))
 
 
-def _redacted(text: Column, kind: Kind) -> Column:
+def _redacted(text: Column, kind: Kind, least_score: float) -> Column:
     def written(row: Column) -> Column:
-        tag = F.when(_confirmed(row, kind), F.lit(f"[{kind.name.upper()}]")).otherwise(row["match"])
+        sure = _confirmed(row, kind) & (_score(row, kind) >= least_score)
+        tag = F.when(sure, F.lit(f"[{kind.name.upper()}]")).otherwise(row["match"])
         return F.concat(row["before"], F.when(row["match"].isNull(), "").otherwise(tag))
 
     replaced = F.array_join(F.transform(_proposals(text, kind), written), "")
     return F.when(_possible(text, kind), replaced).otherwise(text)
 
 
-def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
+def redact(docs: DataFrame, text_column: str = "text", least_score: float = 0.0) -> DataFrame:
     """``docs`` with confirmed personal data in the text replaced by its kind, as in ``[EMAIL]``.
 
-    Kinds are replaced one after the other, accounts and cards first, since a phone
-    number's pattern can match a part of them.  A null text stays null.
+    Matches below ``least_score`` stay.  Kinds are replaced one after the other, accounts and
+    cards first, since a phone number's pattern can match a part of them.  A null text stays null.
     """
     by_name = {kind.name: kind for kind in KINDS}
     for name in ("email", "iban", "card", "short_card", "phone", "ip"):
-        docs = docs.withColumn(text_column, _redacted(F.col(text_column), by_name[name]))
+        docs = docs.withColumn(text_column, _redacted(F.col(text_column), by_name[name], least_score))
     return docs

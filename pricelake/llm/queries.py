@@ -78,7 +78,7 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one has already."""
-    return line_dedup.remove_repeated_lines(_documents(spark, folder)).select("doc_id", "n_lines", "n_kept", "text")
+    return line_dedup.remove_repeated_lines(_documents(spark, folder), counted=True).select("doc_id", "n_lines", "n_kept", "text")
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
 
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+    """Counts, places and scores of personal data in every document."""
     found = _documents(spark, folder).select("doc_id", personal_data.find(F.col("text")).alias("found"))
     basic = ("email", "ip", "card", "phone")
 
@@ -99,6 +99,7 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(_number_of(kind) for kind in basic),
         F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
+        F.transform("found", lambda s: F.round(s["score"], 2)).alias("scores"),
     )
 
 

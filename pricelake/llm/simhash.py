@@ -133,6 +133,14 @@ def close_pairs(prints: DataFrame, max_bits: int = 3, group_rows: int = GROUP_RO
     return groups.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
+def _components(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` (fingerprints in column ``print``) with the ``root`` of each one's component."""
+    linked = connected_components(close_pairs(distinct, max_bits))
+    return distinct.join(linked, distinct["print"] == linked["node"], "left").select(
+        *(distinct[name] for name in distinct.columns), F.coalesce("root", "print").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``print``, ``root`` and ``component_id``.
@@ -143,11 +151,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     prints = materialize(
         docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle_words).alias("print")), "simhash"
     )
-    distinct = prints.groupBy("print").agg(F.min("id").alias("first"))
-    linked = connected_components(close_pairs(distinct, max_bits))
-    rooted = distinct.join(linked, distinct["print"] == linked["node"], "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root")
-    )
+    rooted = _components(prints.groupBy("print").agg(F.min("id").alias("first")), max_bits)
     components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.select("print", "root").join(components, "root")
     return prints.join(named, "print").select(F.col("id").alias(id_column), "print", "root", "component_id")
@@ -155,14 +159,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
 
 def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each component: one with the smallest id (or no id at all)."""
-    found = near_duplicates(docs, shingle_words, max_bits, id_column, text_column)
-    classes = materialize(found.select("print", "root", "component_id").distinct(), "simhash-classes")
-    classes = classes.toDF("_print", "_root", "_component")
-    return (
-        docs.withColumn("_print", fingerprint(text_column, shingle_words))
-        .join(classes, "_print")
-        .where(F.col(id_column).eqNullSafe(F.col("_component")))
-        .dropDuplicates(["_root"])
-        .select(*(docs[name] for name in docs.columns))
+    """``docs`` with one row of each component: one with the smallest id (or no id at all).
+
+    Rows are known by two hashes of their id and text, so texts are read but not stored
+    again; the columns of ``docs`` may have any names.
+    """
+    id_, text = F.col(id_column), F.col(text_column)
+    key = F.struct(F.xxhash64(id_, text).alias("one"), F.xxhash64(F.lit(1), text, id_).alias("two"))
+    prints = materialize(
+        docs.select(F.struct(id_.isNull().alias("no_id"), id_.alias("id"), key.alias("key")).alias("row"),
+                    fingerprint(text_column, shingle_words).alias("print")),
+        "simhash",
     )
+    rooted = _components(prints.groupBy("print").agg(F.min("row").alias("first")), max_bits)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.key.one", "first.key.two")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key["one"].alias("one"), key["two"].alias("two"))
+    # Rows that repeat another's id and text are the same document.
+    chosen = rows.join(materialize(kept, "simhash-kept"), ["one", "two"], "left_semi").dropDuplicates(["one", "two"])
+    return chosen.select("row.*")

@@ -52,3 +52,21 @@ def test_language_of_held_out_texts(spark):
     assert all(r["accepted"] == (r["doc_id"] >= 0) for r in got)
     assert language.fit(docs.limit(0)) is None
     assert {r["lang_pred"] for r in language.predict(new, None, ["doc_id"]).collect()} == {"und"}
+
+
+def test_texts_full_of_matches(spark):
+    text = "1.2.3.4 " * 30_000
+    found = spark.createDataFrame([(text,)], "text string").select(F.explode(personal_data.find(F.col("text"))).alias("s"))
+    spans = found.where("s.kind = 'ip'").select("s.start", "s.end").collect()
+    assert [tuple(s) for s in spans] == [(8 * k, 8 * k + 7) for k in range(30_000)]
+
+
+def test_redaction_above_a_score(spark):
+    docs = spark.createDataFrame([("1.2.3.4, then a rather long sentence before the server 1.2.3.5",)], "text string")
+    assert personal_data.redact(docs, least_score=0.65).first()[0] == (
+        "1.2.3.4, then a rather long sentence before the server [IP]")
+
+
+def test_labelled_texts_without_letters(spark):
+    docs = spark.createDataFrame([("en", "123 !"), (None, "some words")], "lang string, text string")
+    assert language.fit(docs) is None

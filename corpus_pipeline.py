@@ -23,14 +23,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """
     model = language.fit(docs)
     if model is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.predict(docs, model, [*docs.columns])
-    return judged.where("accepted").select(*docs.columns)
+        return docs.where(language.has_letter(F.col("text")))
+    return docs.where(language.judge("text", model)["accepted"])
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that an earlier one has; those with nothing left go."""
-    return line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(r"\S")).select(*docs.columns)
+    return line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

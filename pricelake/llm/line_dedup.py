@@ -30,7 +30,7 @@ BLOCKS = 4
 LONGEST_BLOCK = 1024  # characters; longer ones are cut again before single characters are left out
 
 
-def _parts(text: Column, longer: Column) -> Column:
+def _parts(text: Column, longer: Column) -> list[Column]:
     """Each of ``BLOCKS`` parts of a text, with a hash of what lies around it.
 
     A text of n characters is cut at shares of n, to meet texts as long as itself, or, as the
@@ -46,12 +46,15 @@ def _parts(text: Column, longer: Column) -> Column:
         return F.struct(around.alias("around"), F.substring(text, begin + 1, size - begin - after).alias("block"),
                         longer.alias("longer"))
 
-    return F.array(*(part(number) for number in range(BLOCKS)))
+    return [part(number) for number in range(BLOCKS)]
 
 
 def _blocks(line: Column) -> Column:
-    """The parts of a line, both as the longer one of two lines and otherwise."""
-    return F.concat(_parts(line, F.lit(False)), _parts(line, F.lit(True)))
+    """The parts of a line, both as the longer one of two lines and otherwise.
+
+    One plain array, so that Spark makes only those fields that a query uses.
+    """
+    return F.array(*_parts(line, F.lit(False)), *_parts(line, F.lit(True)))
 
 
 def _shared(blocks: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def _cut_again(blocks: DataFrame) -> DataFrame:
     """Long blocks cut into parts, again and again, until those that lines share are short."""
     short = []
     while not blocks.isEmpty():
-        finer = blocks.select("line_id", "place", "around", F.explode(_parts(F.col("block"), F.col("longer"))).alias("b")).select(
+        finer = blocks.select("line_id", "place", "around", F.explode(F.array(*_parts(F.col("block"), F.col("longer")))).alias("b")).select(
             "line_id", "place", F.xxhash64("around", "b.around").alias("around"), "b.block", "b.longer")
         finer = materialize(finer, "block-parts")
         kept = finer.join(_shared(finer), "around", "left_semi").select(finer.columns)

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import metric_day, ntz, on_days, utc_now
 from pricelake.operators import payloads
-from pricelake.operators.fetches import assembled_payloads, failed_runs
-from pricelake.operators.landing import latest_per_key
+from pricelake.operators.fetches import assembled_payloads, latest_runs, run_status
 from pricelake.operators.stats import attach_previous, attach_range_previous, daily_aggregates, gold_metrics
-from pricelake.schemas import BRONZE_KEY
 from pricelake.session import materialize
 
 
@@ -30,15 +28,13 @@ def ingest(fetch_log: DataFrame, sources: DataFrame, logical_dates: list[dt.date
     """
     if logical_dates is not None:
         fetch_log = fetch_log.where(F.col("logical_date").isin(list(logical_dates)))
-    docs = assembled_payloads(fetch_log, sources).select(
+    status = materialize(run_status(fetch_log, sources), "run-status")
+    bronze = assembled_payloads(fetch_log, sources, latest_runs(status)).select(
         "logical_date", "source_name",
         F.col("payload").alias("raw_json_payload"),
         F.col("fetched_at").alias("extracted_at"),
-    ).where(F.col("raw_json_payload").isNotNull())  # a body that isn't JSON never replaces a stored document
-    bronze = latest_per_key(docs, BRONZE_KEY, "extracted_at").select(
-        "logical_date", "source_name", "raw_json_payload", "extracted_at"
-    )
-    return bronze, failed_runs(fetch_log, sources)
+    ).where(F.col("raw_json_payload").isNotNull())  # a null payload never replaces a stored document
+    return bronze, status.where(~F.col("ok"))
 
 
 def normalize(bronze: DataFrame, sources: DataFrame, processed_at: dt.datetime | None = None,

@@ -1,12 +1,12 @@
-"""Fetching planned requests over HTTP inside Spark tasks.
-
-Requests are partitioned by source, so one task owns a source's whole
-plan and its throttle holds; parallelism comes from many sources.  Each
-attempt becomes an output row (status, body or error), and a source's run
-stops at its first request whose attempts all fail, as a daily run does.
-The transport is injected, which keeps the job testable without a
-network.  Results have side effects, so callers write them once to a
-table before reading them again.
+"""Fetching planned requests inside Spark tasks, over HTTP or any other transport.
+
+A *run* is one fetch of all of a source's requests for one date.  One task owns a run, so
+that the source's throttle holds; parallelism comes from many runs.  Every attempt becomes
+an output row (status, body or error), and a run ends at its first request that fails.
+
+The transport is a function of the whole request, so that it can be HTTP, a test's script
+or a replay of recorded attempts.  Results have side effects, so callers write them once to
+a table before reading them again.
 """
 
 from __future__ import annotations
@@ -19,103 +19,162 @@ import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
+from typing import Any, NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from pricelake import schemas
 from pricelake.operators.catalog import request_plan
 from pricelake.operators.joins import join_small
 
-ATTEMPT_SCHEMA = (
-    "run_id long, logical_date date, source_name string, request_seq int, asset_id string, url string, "
-    "attempt int, requested_at timestamp_ntz, status_code int, body string, error string"
-)
-ATTEMPT_COLUMNS = [field.split()[0] for field in ATTEMPT_SCHEMA.split(", ")]
+#: Recorded attempts hold at most this many characters of bodies before a task passes them on.
+FLUSH_CHARS = 4_000_000
+MAX_TASKS = 10_000
+
+
+class Request(NamedTuple):
+    """One attempt to make.  ``context`` is what the plan's column of that name holds, if it
+    has one: for transports that need more than the address."""
+
+    run_id: int
+    logical_date: dt.date
+    source_name: str
+    request_style: str
+    request_seq: int
+    asset_id: str | None
+    url: str
+    sleep_seconds: float | None
+    context: Any = None
+    attempt: int = 1
 
-Transport = Callable[[str, float], tuple]
 
+class Response(NamedTuple):
+    """What came back: no status means that nothing did."""
 
-def urllib_transport(url: str, timeout: float):
-    """GET ``url``; returns (status_code, body, error)."""
+    status_code: int | None
+    body: str | None
+    error: str | None
+    requested_at: dt.datetime | None
+
+
+Transport = Callable[[Request, float], Response]
+
+
+def urllib_transport(request: Request, timeout: float) -> Response:
+    """GET the request's URL."""
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", "replace"), None
+        with urllib.request.urlopen(request.url, timeout=timeout) as resp:
+            return Response(resp.status, resp.read().decode("utf-8", "replace"), None, started)
     except urllib.error.HTTPError as exc:
         body = exc.read().decode("utf-8", "replace") if exc.fp else None
-        return exc.code, body, f"{exc.code} Error for url: {url}"
+        return Response(exc.code, body, f"{exc.code} Error for url: {request.url}", started)
     except Exception as exc:
-        return None, None, f"{type(exc).__name__}: {exc}"
+        return Response(None, None, f"{type(exc).__name__}: {exc}", started)
+
 
+def _no_constant(name: str):
+    raise ValueError(name)
 
-def _is_json(body: str | None) -> bool:
+
+def _fault(request: Request, response: Response) -> tuple[str | None, bool]:
+    """Why a response can't be used, if so, and whether another attempt may help."""
+    if response.status_code != 200:
+        return response.error or f"status {response.status_code} for url: {request.url}", True
     try:
-        json.loads(body or "")
+        value = json.loads(response.body or "", parse_constant=_no_constant)
     except ValueError:
-        return False
-    return True
+        return f"response is not JSON for url: {request.url}", True
+    if request.request_style == "per_asset" and not isinstance(value, dict):
+        return f"response is not a JSON object for url: {request.url}", False
+    return None, False
+
+
+def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[Request]:
+    for batch in batches:
+        columns = [(name, batch.column(name)) for name in Request._fields if name in batch.schema.names]
+        for row in range(batch.num_rows):
+            yield Request(**{name: column[row].as_py() for name, column in columns})
 
 
 def _fetch_partition(transport: Transport, attempts: int, retry_wait: float, timeout: float,
-                     sleep: Callable[[float], None], clock: Callable[[], dt.datetime]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches]
-        if not frames:
-            return
-        plan = pd.concat(frames, ignore_index=True)
-        for (_, _), reqs in plan.groupby(["logical_date", "source_name"], sort=True):
-            for req in reqs.sort_values("request_seq").itertuples(index=False):
-                delay = 1.0 if pd.isna(req.sleep_seconds) else float(req.sleep_seconds)
-                sleep(delay)
-                ok = False
-                for attempt in range(1, attempts + 1):
-                    started = clock()
-                    status, body, error = transport(req.url, timeout)
-                    ok = status == 200 and _is_json(body)
-                    if status == 200 and not ok:
-                        error = f"response is not JSON for url: {req.url}"
-                    row = pd.DataFrame([(req.run_id, req.logical_date, req.source_name, int(req.request_seq),
-                                         req.asset_id, req.url, attempt, started, status, body, error)],
-                                       columns=ATTEMPT_COLUMNS)
-                    yield row.astype({"status_code": "Int32"})  # at once, so that a task holds one body
-                    if ok:
-                        break
-                    if attempt < attempts:
-                        sleep(retry_wait)
-                if not ok:
-                    break
+                     sleep: Callable[[float], None]):
+    schema = to_arrow_schema(schemas.FETCH_LOG)
+
+    def attempts_of(request: Request) -> Iterator[tuple[Request, Response, str | None]]:
+        sleep(1.0 if request.sleep_seconds is None else request.sleep_seconds)
+        for attempt in range(1, attempts + 1):
+            this = request._replace(attempt=attempt)
+            response = transport(this, timeout)
+            fault, again = _fault(this, response)
+            yield this, response, fault
+            if not again:
+                break
+            if attempt < attempts:
+                sleep(retry_wait)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size, failed_run = [], 0, None
+        for request in _requests(batches):
+            if request.run_id == failed_run:
+                continue
+            for this, response, fault in attempts_of(request):
+                rows.append(dict(
+                    zip(schema.names[1:], (this.run_id, this.logical_date, this.source_name, this.request_seq, this.asset_id,
+                                           this.url, this.attempt, response.requested_at, response.status_code,
+                                           response.body, fault), strict=True), response_id=None))
+                size += len(response.body or "")
+                if size > FLUSH_CHARS:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+                failed_run = request.run_id if fault else None
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     return run
 
 
+def deal_out(requests: DataFrame, max_tasks: int = MAX_TASKS) -> DataFrame:
+    """Requests partitioned by run, so that all tasks wait about equally long for their throttles.
+
+    With at most ``max_tasks`` runs, each has a task of its own.  For plans made from a
+    catalog: runs, but not their requests, are ordered by one task.
+    """
+    waits = requests.groupBy("run_id").agg(F.sum(F.coalesce("sleep_seconds", F.lit(1.0))).alias("seconds"))
+    tasks = max(1, min(max_tasks, waits.count()))
+    nth = F.row_number().over(Window.orderBy(F.desc("seconds"), "run_id")) - 1
+    there, place = (F.floor(nth / tasks) % 2 == 0), nth % tasks  # there and back, as players are picked
+    dealt = waits.select("run_id", F.when(there, place).otherwise(tasks - 1 - place).cast("int").alias("task"))
+    return join_small(requests, dealt, "run_id", "inner").repartitionById(tasks, F.col("task")).drop("task")
+
+
 def fetch(requests: DataFrame, transport: Transport = urllib_transport, attempts: int = 2,
-          retry_wait: float = 10.0, timeout: float = 20.0, sleep: Callable[[float], None] = time.sleep,
-          clock: Callable[[], dt.datetime] | None = None) -> DataFrame:
-    """Fetch planned requests; one output row per HTTP attempt.
-
-    ``requests`` needs logical_date, source_name, request_seq, asset_id, url
-    and sleep_seconds (the throttle before every request; NULL means 1 s).
-    A response that isn't JSON counts as a failed attempt.  The result has the
-    columns of recorded attempts: every call gives each source and date a new
-    ``run_id``, so its rows can be ingested like any others.
+          retry_wait: float = 10.0, timeout: float = 20.0, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Fetch planned requests; one output row per attempt, in the columns of recorded ones.
+
+    ``requests`` needs the fields of :class:`Request` up to ``sleep_seconds`` (the throttle
+    before every request; NULL means 1 s), with all rows of a run in one partition.  A request
+    fails when no attempt brings status 200 and JSON, or at once when a per-asset response is
+    JSON but not an object; ``error`` then tells why, and the run ends.
     """
-    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    requests = requests.withColumn("run_id", F.xxhash64("logical_date", "source_name", F.lit(uuid.uuid4().hex)))
     # The task function travels by value, so executors need no installed copy
     # of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # All requests of a source go to one task, which some sources share.  The count is
-    # explicit, so adaptive execution does not merge sources into fewer, slower tasks.
-    n_sources = max(1, requests.select("source_name").distinct().count())
-    by_source = requests.repartition(n_sources, "source_name").sortWithinPartitions("source_name", "request_seq")
-    fetched = by_source.mapInPandas(_fetch_partition(transport, attempts, retry_wait, timeout, sleep, clock),
-                                    ATTEMPT_SCHEMA)
-    return fetched.select(F.xxhash64("run_id", "request_seq", "attempt").alias("response_id"), "*")
+    in_order = requests.sortWithinPartitions("run_id", "request_seq")
+    fetched = in_order.mapInArrow(_fetch_partition(transport, attempts, retry_wait, timeout, sleep), schemas.FETCH_LOG)
+    return fetched.withColumn("response_id", F.xxhash64("run_id", "request_seq", "attempt"))
+
+
+def source_requests(sources: DataFrame) -> DataFrame:
+    """The request plan of every usable source, with its throttle."""
+    return join_small(request_plan(sources), sources.select("source_name", "sleep_seconds"), "source_name", "left")
 
 
 def planned_requests(sources: DataFrame, logical_date: dt.date) -> DataFrame:
-    """The request plan of every usable source for one logical date."""
-    plan = request_plan(sources)
-    sleeps = sources.select("source_name", "sleep_seconds")
-    return join_small(plan, sleeps, "source_name", "left").withColumn("logical_date", F.lit(logical_date))
+    """The requests of a new run of every usable source for one logical date."""
+    run = F.xxhash64("source_name", F.lit(uuid.uuid4().hex))
+    return deal_out(source_requests(sources).withColumn("logical_date", F.lit(logical_date)).withColumn("run_id", run))

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from pricelake import schemas
-from pricelake.operators.fetches import assembled_payloads, run_status
-from pricelake.operators.landing import latest_per_key
+from pricelake.operators.fetches import assembled_payloads, latest_runs, run_status
 from pricelake.session import scratch_path
 from pricelake.sources import inputs
 from pricelake.sources.warehouse import Table, Warehouse
@@ -51,11 +50,10 @@ class FetchIngest:
         attempts = self.attempts.read(days).join(touched_runs, "run_id", "left_semi")
         status = run_status(attempts, self.sources)
         self.runs.upsert(status.select(*self.runs.columns))
-        docs = assembled_payloads(attempts, self.sources).select(
+        latest = assembled_payloads(attempts, self.sources, latest_runs(status)).select(
             "logical_date", "source_name", F.col("payload").alias("raw_json_payload"),
             F.col("fetched_at").alias("extracted_at"))
-        latest = latest_per_key(docs, schemas.BRONZE_KEY, "extracted_at")
-        self.wh.bronze.upsert(latest.select(*self.wh.bronze.columns), how="latest", order="extracted_at")
+        self.wh.bronze.upsert(latest, how="latest", order="extracted_at")
 
 
 def read_fetch_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",

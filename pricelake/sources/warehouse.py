@@ -8,6 +8,11 @@ executor never re-runs the upstream job) and lets the constraint check,
 the list of touched partitions and the merge all read the same
 materialised rows.
 
+Overwriting a partition deletes it before the new one takes its place, so a job
+that stops in between would lose its rows.  Partitions that the table has
+written before are therefore written to a pending folder first; whoever opens
+the table next puts them in place if the job didn't.
+
 Writes go partition by partition; they are not atomic across partitions.
 One writer per table is assumed, as with a daily scheduled job.
 """
@@ -16,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 from collections.abc import Callable
 
@@ -60,6 +66,7 @@ class Table:
         self.range_col = range_col
         self.base: DataFrame | None = None
         self.last_batch: DataFrame | None = None
+        self._finish_pending()
 
     @property
     def columns(self) -> list[str]:
@@ -142,22 +149,57 @@ class Table:
         """Stored rows in the table's columns, optionally only some partitions."""
         return self.read_stored(partitions).select(*self.columns)
 
-    def _write(self, df: DataFrame) -> None:
+    def _write(self, df: DataFrame, replaces: bool) -> None:
         """Rewrite the partitions present in ``df``.
 
         Rows are dealt by partition, and adaptive execution splits what is
         larger than its advisory size: a large stored day is written by
-        several tasks however small the batch, small days by one.
+        several tasks however small the batch, small days by one.  With
+        ``replaces``, some of the partitions are the table's own, and go
+        through the pending folder.
         """
+        dealt = df.hint("rebalance", F.col(self.partition_col))
+        if not replaces:
+            self._overwrite(dealt)
+            return
+        pending = f"{self._pending}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+        dealt.write.option("maxRecordsPerFile", self.rows_per_file).partitionBy(self.partition_col).parquet(pending)
+        self._overwrite(self.spark.read.schema(self._stored_schema()).parquet(pending))
+        files, path = self._files(pending)
+        files.delete(path, True)
+
+    def _overwrite(self, df: DataFrame) -> None:
         (
-            df.hint("rebalance", F.col(self.partition_col))
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("maxRecordsPerFile", self.rows_per_file)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
             .parquet(self.path)
         )
 
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}__pending"
+
+    def _files(self, path: str):
+        """The file system that holds ``path``, and the path as it takes it."""
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm_path
+
+    def _finish_pending(self) -> None:
+        """Put partitions in place that a stopped job had written completely, oldest first.
+
+        Their folders stay, marked as applied.
+        """
+        files, root = self._files(self._pending)
+        if not files.exists(root):
+            return
+        for folder in sorted(status.getPath().toString() for status in files.listStatus(root)):
+            complete, applied = (self._files(f"{folder}/{name}")[1] for name in ("_SUCCESS", "_APPLIED"))
+            if files.exists(complete) and not files.exists(applied):
+                self._overwrite(self.spark.read.schema(self._stored_schema()).parquet(folder))
+                files.create(applied).close()
+
     def stage(self, batch: DataFrame) -> DataFrame:
         """Write ``batch`` (with its partition column) to a new staging folder
         beside the table and read it back."""
@@ -190,7 +232,8 @@ class Table:
             merged = keep_latest(stored, staged, self.key, order or "extracted_at")
         else:
             raise ValueError(f"unknown merge {how!r}")
-        self._write(merged)
+        folders = (self._files(f"{self.path}/{self.partition_col}={day}") for day in touched)
+        self._write(merged, replaces=any(files.exists(folder) for files, folder in folders))
         return touched
 
     def create_from(self, rows: DataFrame) -> None:

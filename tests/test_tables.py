@@ -2,10 +2,13 @@
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal as D
 
+import pytest
+
 from pricelake import schemas
-from pricelake.sources.warehouse import Warehouse
+from pricelake.sources.warehouse import Table, Warehouse
 
 T = dt.datetime
 
@@ -61,3 +64,24 @@ def test_missing_table_reads_empty(spark, scratch):
     wh = Warehouse(spark, scratch)
     assert wh.gold.read().count() == 0
     assert wh.gold.read().columns == [f.name for f in schemas.GOLD.fields]
+
+
+def test_a_stopped_write_loses_no_row(spark, scratch, monkeypatch):
+    def bronze(source, day):
+        return spark.createDataFrame([(dt.date(2024, 1, day), source, "{}", dt.datetime(2024, 1, 9))], schemas.BRONZE)
+
+    Warehouse(spark, scratch).bronze.upsert(bronze("old", 1).union(bronze("old", 2)))
+
+    def stopped(table, rows):
+        shutil.rmtree(f"{scratch}/bronze/logical_date=2024-01-01")  # as when the new day hasn't taken the old one's place
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        wh = Warehouse(spark, scratch)
+        patched.setattr(Table, "_overwrite", stopped)
+        wh.bronze.upsert(bronze("new", 1))
+    for _ in range(2):
+        stored = Warehouse(spark, scratch).bronze.read().collect()
+        assert sorted((r.source_name, r.logical_date.day) for r in stored) == [("new", 1), ("old", 1), ("old", 2)]
+    Warehouse(spark, scratch).bronze.upsert(bronze("newer", 1))
+    assert Warehouse(spark, scratch).bronze.read().count() == 4

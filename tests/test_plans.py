@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from pricelake.operators import payloads
+from pricelake import schemas
+from pricelake.operators import landing, payloads
+from pricelake.operators.fetches import assembled_payloads
+from pricelake.operators.merge import keep_latest
 from pricelake.plans import quote_queries, stages
 from pricelake.sources import inputs
 from pricelake.sources.warehouse import Warehouse
@@ -64,3 +67,24 @@ def test_layered_table_reads_base_with_pushdown(spark, sf001, scratch):
     wh.silver.on_base(inputs.quote_history(spark, sf001))
     text = plan_text(wh.silver_days(dt.date(2023, 3, 1), dt.date(2023, 3, 2)))
     assert "source_timestamp" in text.split("PushedFilters")[1][:400]
+
+
+def test_payloads_are_not_sorted(spark, sf001):
+    raw, log = inputs.raw_payloads(spark, sf001), inputs.fetch_log(spark, sf001)
+    rows = raw.drop("landed_at")
+    plans = [
+        (landing.bronze_from_landing(raw), "raw_json_payload"),
+        (keep_latest(rows, rows, schemas.BRONZE_KEY, "extracted_at"), "raw_json_payload"),
+        (assembled_payloads(log, inputs.price_sources(spark, sf001)), "body"),
+    ]
+    for df, column in plans:
+        assert sorted_columns(df._jdf.queryExecution().executedPlan()) & {column} == set()
+
+
+def sorted_columns(plan) -> set[str]:
+    """Names of the columns that some sort of the plan carries."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return sorted_columns(plan.initialPlan())
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = {plan.output().apply(i).name() for i in range(plan.output().size())} if plan.nodeName() == "Sort" else set()
+    return own.union(*map(sorted_columns, children))

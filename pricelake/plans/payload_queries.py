@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import ntz, utc_now
 from pricelake.operators import catalog, payloads
+from pricelake.operators.formats import field_spans
 from pricelake.operators.joins import join_small
 from pricelake.schemas import SILVER_KEY, VERSION_KEY
 from pricelake.operators.landing import bronze_from_landing
@@ -171,3 +172,11 @@ def stale_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
     status = F.when(F.col("reason").isNotNull(), F.concat(F.lit("refused:"), F.col("reason"))).when(
         F.coalesce(kept, F.lit(0)) == 0, F.lit("no_quotes"))
     return ex.select(*VERSION_KEY, status.alias("status")).where(F.col("status").isNotNull())
+
+
+def payload_format_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and value type in each provider's payloads, and when it first and last came.
+
+    A field that stopped or began to come, or changed its type, tells of a new format.
+    """
+    return field_spans(inputs.raw_payloads(spark, data_dir), inputs.price_sources(spark, data_dir))

@@ -120,7 +120,9 @@ def _variants(block: Column, longer: Column) -> Column:
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
     """``line_id`` of the lines within one edit of an earlier one."""
-    blocks = lines.select("line_id", F.explode(_blocks(F.col("line"))).alias("b")).select("line_id", "b.around")
+    # Written once, as the hashes take most of the time and are read twice.
+    hashes = materialize(lines.select("line_id", F.length("line").alias("size"), _blocks(F.col("line"))["around"].alias("around")), "block-hashes")
+    blocks = hashes.select("line_id", F.explode("around").alias("around"))
     left = materialize(blocks.join(_shared(blocks), "around", "left_semi").groupBy("line_id").agg(
         F.collect_set("around").alias("shared")), "shared-blocks")
 
@@ -132,9 +134,9 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
         )
 
     short = shared_blocks(lines).where(_is_short())
-    long_lines = lines.where(F.length("line") > BLOCKS * LONGEST_BLOCK)
-    if not long_lines.isEmpty():
-        long = materialize(shared_blocks(long_lines).where(~_is_short()), "long-blocks")
+    long_ids = left.join(hashes.where(F.col("size") > BLOCKS * LONGEST_BLOCK).select("line_id"), "line_id", "left_semi")
+    if not long_ids.isEmpty():
+        long = materialize(shared_blocks(lines.where(F.length("line") > BLOCKS * LONGEST_BLOCK)).where(~_is_short()), "long-blocks")
         short = short.unionByName(_cut_again(long))
     variants = materialize(
         short.select("line_id", "place", "longer", "around", F.explode(_variants(F.col("block"), F.col("longer"))).alias("v"))

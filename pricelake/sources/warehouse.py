@@ -34,7 +34,7 @@ from pricelake import schemas
 from pricelake.functions.dates import metric_day, on_days
 from pricelake.operators.contracts import check_batch
 from pricelake.operators.merge import keep_latest, replace_by_key
-from pricelake.session import prepare
+from pricelake.session import materialize, prepare
 
 
 class Table:
@@ -77,6 +77,10 @@ class Table:
         self.base = base.select(*self.columns)
         return self
 
+    @property
+    def _name_col(self) -> str:
+        return next(name for name in self.key if name != self.partition_col)
+
     def _stored_schema(self) -> StructType:
         if self.partition_col in self.columns:
             return self.schema
@@ -134,6 +138,7 @@ class Table:
         written = self.written_partitions() if (own is not None and self.base is not None) else []
         parts = []
         if own is not None:
+            own = own.where(F.col(self._name_col).isNotNull())  # see delete
             parts.append(own if partitions is None else own.where(F.col(self.partition_col).isin(list(partitions))))
         base = self._base_rows(partitions, written)
         if base is not None:
@@ -232,8 +237,27 @@ class Table:
             merged = keep_latest(stored, staged, self.key, order or "extracted_at")
         else:
             raise ValueError(f"unknown merge {how!r}")
-        folders = (self._files(f"{self.path}/{self.partition_col}={day}") for day in touched)
-        self._write(merged, replaces=any(files.exists(folder) for files, folder in folders))
+        self._write(merged, replaces=self._has_written(touched))
+        return touched
+
+    def _has_written(self, partitions: list) -> bool:
+        folders = (self._files(f"{self.path}/{self.partition_col}={day}") for day in partitions)
+        return any(files.exists(folder) for files, folder in folders)
+
+    def delete(self, rows: DataFrame) -> list:
+        """Remove the stored rows that have the keys of ``rows``, and rewrite their partitions.
+
+        A partition left without rows gets one of nulls, which readers skip: it tells that the
+        base's rows no longer count.  Returns the touched partition values.
+        """
+        keys = materialize(self._with_partition(rows).select(*{*self.key, self.partition_col}), "deleted-keys")
+        touched = sorted(row[0] for row in keys.select(self.partition_col).distinct().collect())
+        if not touched:
+            return []
+        kept = self.read_stored(touched).join(keys.select(*self.key).hint("shuffle_hash"), self.key, "left_anti")
+        days = self.spark.createDataFrame([(day,) for day in touched], f"{self.partition_col} date")
+        emptied = days.join(kept.select(self.partition_col), self.partition_col, "left_anti")
+        self._write(kept.unionByName(emptied, allowMissingColumns=True), replaces=self._has_written(touched))
         return touched
 
     def create_from(self, rows: DataFrame) -> None:

@@ -138,7 +138,7 @@ class Table:
         written = self.written_partitions() if (own is not None and self.base is not None) else []
         parts = []
         if own is not None:
-            own = own.where(F.col(self._name_col).isNotNull())  # see delete
+            own = own.where(F.col(self._name_col).isNotNull())  # see _drop_keys
             parts.append(own if partitions is None else own.where(F.col(self.partition_col).isin(list(partitions))))
         base = self._base_rows(partitions, written)
         if base is not None:
@@ -213,13 +213,13 @@ class Table:
         return self.spark.read.schema(self._stored_schema()).parquet(path)
 
     def upsert(self, batch: DataFrame, how: str = "replace", order: str | None = None,
-               staged: bool = False) -> list:
+               staged: bool = False, without: DataFrame | None = None) -> list:
         """Merge ``batch`` by key and rewrite the touched partitions.
 
         how='replace': a batch row replaces the stored row of its key.
         how='latest': per key the row with the greatest ``order`` wins.
-        Rows of untouched keys are never removed.  An empty batch writes
-        nothing.  A batch breaking the table's constraints raises
+        Rows of other keys are kept, except those with the keys of ``without``,
+        which are removed in the same write.  An empty batch alone writes nothing.  A batch breaking the table's constraints raises
         ContractViolation before anything is written.  Returns the touched
         partition values.  ``staged=True`` says the batch is already a
         written table (read straight from files), so it is not staged again.
@@ -227,7 +227,11 @@ class Table:
         staged = self._with_partition(batch) if staged else self.stage(batch)
         self.last_batch = staged.select(*self.columns)
         sizes = check_batch(staged, self.contract, self.key, self.partition_col)
-        touched = sorted(sizes)
+        removed, emptying = None, []
+        if without is not None:
+            removed = materialize(self._with_partition(without).select(*{*self.key, self.partition_col}), "removed-keys")
+            emptying = [row[0] for row in removed.select(self.partition_col).distinct().collect()]
+        touched = sorted({*sizes, *emptying})
         if not touched:
             return []
         stored = self.read_stored(touched)
@@ -237,28 +241,26 @@ class Table:
             merged = keep_latest(stored, staged, self.key, order or "extracted_at")
         else:
             raise ValueError(f"unknown merge {how!r}")
-        self._write(merged, replaces=self._has_written(touched))
+        if emptying:
+            merged = self._drop_keys(merged, removed, emptying)
+        folders = (self._files(f"{self.path}/{self.partition_col}={day}") for day in touched)
+        self._write(merged, replaces=any(files.exists(folder) for files, folder in folders))
         return touched
 
-    def _has_written(self, partitions: list) -> bool:
-        folders = (self._files(f"{self.path}/{self.partition_col}={day}") for day in partitions)
-        return any(files.exists(folder) for files, folder in folders)
-
     def delete(self, rows: DataFrame) -> list:
-        """Remove the stored rows that have the keys of ``rows``, and rewrite their partitions.
+        """Remove the stored rows that have the keys of ``rows``; returns the touched partition values."""
+        return self.upsert(self.spark.createDataFrame([], self.schema), without=rows)
+
+    def _drop_keys(self, merged: DataFrame, keys: DataFrame, days: list) -> DataFrame:
+        """``merged`` less the rows with ``keys``.
 
         A partition left without rows gets one of nulls, which readers skip: it tells that the
-        base's rows no longer count.  Returns the touched partition values.
+        base's rows no longer count.
         """
-        keys = materialize(self._with_partition(rows).select(*{*self.key, self.partition_col}), "deleted-keys")
-        touched = sorted(row[0] for row in keys.select(self.partition_col).distinct().collect())
-        if not touched:
-            return []
-        kept = self.read_stored(touched).join(keys.select(*self.key).hint("shuffle_hash"), self.key, "left_anti")
-        days = self.spark.createDataFrame([(day,) for day in touched], f"{self.partition_col} date")
-        emptied = days.join(kept.select(self.partition_col), self.partition_col, "left_anti")
-        self._write(kept.unionByName(emptied, allowMissingColumns=True), replaces=self._has_written(touched))
-        return touched
+        kept = merged.join(keys.select(*self.key).hint("shuffle_hash"), self.key, "left_anti")
+        touched = self.spark.createDataFrame([(day,) for day in days], f"{self.partition_col} date")
+        emptied = touched.join(kept.select(self.partition_col), self.partition_col, "left_anti")
+        return kept.unionByName(emptied, allowMissingColumns=True)
 
     def create_from(self, rows: DataFrame) -> None:
         """Create the table from ``rows`` when it does not exist yet."""

@@ -18,7 +18,7 @@ from pricelake.operators.landing import bronze_from_landing
 from pricelake.plans import stages
 from pricelake.session import materialize, scratch_path
 from pricelake.sources import inputs
-from pricelake.sources.http import Transport, fetch, planned_requests, urllib_transport
+from pricelake.sources.http import RUNS_AT_ONCE, Transport, fetch, planned_requests, urllib_transport
 from pricelake.sources.replay import recorded_requests, replay_transport
 from pricelake.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def rest_fetch(spark: SparkSession, data_dir: str, logical_date: dt.date | None
 
 
 def fetch_and_store(warehouse: Warehouse, requests: DataFrame, sources: DataFrame, transport: Transport,
-                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+                    sleep: Callable[[float], None] = time.sleep, runs_at_once: int = RUNS_AT_ONCE) -> DataFrame:
     """Fetch ``requests`` and upsert the documents of successful runs into bronze.
 
     Beside the table, ``attempts`` keeps every attempt with its run, and ``failed_fetches``
@@ -44,7 +44,7 @@ def fetch_and_store(warehouse: Warehouse, requests: DataFrame, sources: DataFram
     """
     spark, part = warehouse.spark, uuid.uuid4().hex
     path = os.path.join(warehouse.root, "attempts", part)
-    fetch(requests, transport, sleep=sleep).write.parquet(path)
+    fetch(requests, transport, sleep=sleep, runs_at_once=runs_at_once).write.parquet(path)
     attempts = spark.read.schema(schemas.FETCH_LOG).parquet(path)
     documents, failed = stages.ingest(attempts, sources)
     warehouse.bronze.upsert(documents)
@@ -80,7 +80,8 @@ def fetch_to_bronze(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     if transport is None:
         log = inputs.fetch_log(spark, data_dir)
         skipped_runs(log, sources).write.parquet(os.path.join(wh.root, "failed_fetches", uuid.uuid4().hex))
-        fetch_and_store(wh, recorded_requests(log, sources), sources, replay_transport, sleep=lambda seconds: None)
+        fetch_and_store(wh, recorded_requests(log, sources), sources, replay_transport, sleep=lambda seconds: None,
+                        runs_at_once=1)
     else:
         requests = planned_requests(sources, logical_date or utc_now().date())
         fetch_and_store(wh, requests, sources, transport, sleep)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import threading
 
 import pyarrow as pa
 import pytest
@@ -67,6 +68,20 @@ def test_response_that_is_not_json_is_retried(body):
     assert "not JSON" in rows[-2][3] and rows[-1][3] is None
 
 
+def test_runs_wait_at_the_same_time_but_their_requests_in_turn():
+    together = threading.Barrier(8, timeout=20)  # passed only while 8 runs wait
+    plan = [dict(requests()[0], run_id=run, request_seq=seq, sleep_seconds=0.0) for run in range(8) for seq in (0, 1)]
+    run = _fetch_partition(script({COIN_URL + "bitcoin": [(200, "{}")]}), attempts=2, retry_wait=10.0, timeout=20.0,
+                           sleep=lambda seconds: together.wait(), runs_at_once=8)
+    rows = [row for batch in run(iter([pa.RecordBatch.from_pylist(plan)])) for row in batch.to_pylist()]
+    assert [[r["request_seq"] for r in rows if r["run_id"] == run] for run in range(8)] == [[0, 1]] * 8
+
+
+def test_a_task_gets_many_runs(spark):
+    plan = planned_requests(batch_sources(spark, *"abcdefgh"), dt.date(2024, 1, 1))
+    assert plan.select(F.spark_partition_id()).distinct().count() == 1
+
+
 def batch_sources(spark, *names):
     return spark.createDataFrame([
         (name, "batch", "price_map", "https://example.invalid", "/simple/price",

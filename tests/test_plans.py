@@ -42,6 +42,12 @@ def test_daily_stats_aggregate_map_side(spark, sf001):
     assert text.count("HashAggregate") >= 2 and "partial_sum" in text
 
 
+def test_emptied_days_are_found_without_sorting_all_rows(spark, sf001, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = wh.silver._with_partition(inputs.quote_history(spark, sf001))
+    assert "HashAggregate" in plan_text(wh.silver._drop_keys(rows, rows.limit(1), [dt.date(2023, 1, 2)]))
+
+
 def test_examine_projects_only_needed_columns(spark, sf001):
     ex = payloads.examine(inputs.raw_payloads(spark, sf001), inputs.price_sources(spark, sf001))
     text = plan_text(payloads.refused_versions(ex))

@@ -42,6 +42,15 @@ def test_daily_stats_aggregate_map_side(spark, sf001):
     assert text.count("HashAggregate") >= 2 and "partial_sum" in text
 
 
+def below_last_shuffle(df):
+    return plan_text(df).rsplit("Exchange", 1)[1]
+
+
+def test_normalized_quotes_gather_no_keys_before_the_shuffle(spark, sf001):
+    quotes, _ = stages.normalize(inputs.raw_payloads(spark, sf001), inputs.price_sources(spark, sf001))
+    assert "HashAggregate" not in below_last_shuffle(quotes)
+
+
 def test_emptied_days_are_found_without_sorting_all_rows(spark, sf001, scratch):
     wh = Warehouse(spark, scratch)
     rows = wh.silver._with_partition(inputs.quote_history(spark, sf001))

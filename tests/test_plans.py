@@ -4,6 +4,7 @@ import datetime as dt
 
 from pricelake import schemas
 from pricelake.operators import landing, payloads
+from pricelake.operators.contracts import violations
 from pricelake.operators.fetches import assembled_payloads
 from pricelake.operators.merge import keep_latest
 from pricelake.plans import quote_queries, stages
@@ -46,6 +47,10 @@ def below_last_shuffle(df):
     return plan_text(df).rsplit("Exchange", 1)[1]
 
 
+def test_table_constraints_gather_no_keys_before_the_shuffle(spark, sf001):
+    assert "HashAggregate" not in below_last_shuffle(violations(inputs.quote_history(spark, sf001), "silver"))
+
+
 def test_normalized_quotes_gather_no_keys_before_the_shuffle(spark, sf001):
     quotes, _ = stages.normalize(inputs.raw_payloads(spark, sf001), inputs.price_sources(spark, sf001))
     assert "HashAggregate" not in below_last_shuffle(quotes)

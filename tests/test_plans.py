@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, partitions are pruned, no Python rows."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pricelake import schemas
 from pricelake.operators import landing, payloads
@@ -47,18 +48,27 @@ def below_last_shuffle(df):
     return plan_text(df).rsplit("Exchange", 1)[1]
 
 
-def test_table_constraints_gather_no_keys_before_the_shuffle(spark, sf001):
-    assert "HashAggregate" not in below_last_shuffle(violations(inputs.quote_history(spark, sf001), "silver"))
+# The quotes and the payload in the next three tests are made up.
+def made_up_quotes(spark):
+    fetched = dt.datetime(2024, 1, 1, 5)
+    return spark.createDataFrame([("orvane", "USD", Decimal(price), "pm", fetched, None) for price in (1, 2)], schemas.SILVER)
 
 
-def test_normalized_quotes_gather_no_keys_before_the_shuffle(spark, sf001):
-    quotes, _ = stages.normalize(inputs.raw_payloads(spark, sf001), inputs.price_sources(spark, sf001))
+def test_table_constraints_gather_no_keys_before_the_shuffle(spark):
+    assert "HashAggregate" not in below_last_shuffle(violations(made_up_quotes(spark), "silver"))
+
+
+def test_normalized_quotes_gather_no_keys_before_the_shuffle(spark):
+    landed = [(dt.date(2024, 1, 1), "pm", '{"orvane":{"usd":1}}', dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2))]
+    source = ("pm", "batch", "price_map", "https://example.invalid", "/quotes", [("orvane", "ORV")], ["usd"], 0.5, 30)
+    quotes, _ = stages.normalize(spark.createDataFrame(landed, schemas.LANDING), spark.createDataFrame([source], schemas.SOURCES))
+    assert quotes.count() == 1
     assert "HashAggregate" not in below_last_shuffle(quotes)
 
 
-def test_emptied_days_are_found_without_sorting_all_rows(spark, sf001, scratch):
+def test_emptied_days_are_found_without_sorting_all_rows(spark, scratch):
     wh = Warehouse(spark, scratch)
-    rows = wh.silver._with_partition(inputs.quote_history(spark, sf001))
+    rows = wh.silver._with_partition(made_up_quotes(spark))
     assert "HashAggregate" in plan_text(wh.silver._drop_keys(rows, rows.limit(1), [dt.date(2023, 1, 2)]))
 
 
